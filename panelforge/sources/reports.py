@@ -167,12 +167,19 @@ def _row_year(row: Column, year_pos: Column) -> Column:
 
 def with_parse_checks(layout: DataFrame, labels: DataFrame | None = None,
                       years: tuple[int, int] = (2018, 2023)) -> DataFrame:
-    """Add ``has_counts`` and the first failing ``reason`` (null for files that pass)."""
+    """Add ``n_counts`` (count cells in the study years), ``has_counts`` and the first
+    failing ``reason`` (null for files that pass)."""
     lo, hi = years
     r, yp, mp = F.col("rows"), F.col("year_pos"), F.col("month_pos")
-    has_counts = F.coalesce(F.exists(r, lambda row: _row_year(row, yp).between(lo, hi) & F.exists(
-        mp, lambda p: (p > 0) & parse_integer(F.get(row, p - 1)).isNotNull())), F.lit(False))
-    df = layout.withColumn("has_counts", has_counts)
+
+    def row_cells(row):
+        cells = F.size(F.filter(mp, lambda p: (p > 0) & parse_integer(F.get(row, p - 1)).isNotNull()))
+        return F.when(F.coalesce(_row_year(row, yp).between(lo, hi), F.lit(False)), cells).otherwise(0)
+
+    n_counts = F.when(yp.isNotNull(), F.aggregate(r, F.lit(0), lambda acc, row: acc + row_cells(row))) \
+                .otherwise(F.lit(0))
+    df = layout.withColumn("n_counts", n_counts.cast("bigint")) \
+               .withColumn("has_counts", F.col("n_counts") > 0)
     if "label" not in df.columns:
         df = df.withColumn("label", report_label(F.col("lines")))
     reason = (F.when(F.col("label").isNull(), F.lit("no_label"))
