@@ -25,6 +25,7 @@ from panelforge.functions.text import (apply_substring_fixes, base_area_name, ci
                                        normalize_text, slugify)
 from panelforge.functions.values import format_month_year, rate_per_1000, round_half_even
 from panelforge.operators.matching import jaccard_pairs, tiered_match
+from panelforge.session import materialize
 from panelforge.sources import reports as R
 
 YEARS = (2018, 2023)
@@ -286,44 +287,55 @@ class AgencyJob:
         self.gazetteer, self.estimates = gazetteer, estimates
         self.overrides, self.directory = overrides, directory
         self.years, self.threshold = years, threshold
+        self._stored: dict[str, DataFrame] = {}
 
     @classmethod
     def from_tables(cls, t, **kw) -> "AgencyJob":
         return cls(t.agency_reports, t.name_fixes, t.agency_aliases, t.gazetteer, t.estimates,
                    t.zip_overrides, t.zip_directory, **kw)
 
+    def _keep(self, name: str, build) -> DataFrame:
+        """Compute a stage once per job and keep it as a reliable checkpoint, so later
+        stages read the stored rows instead of re-planning (and re-parsing) its inputs."""
+        if name not in self._stored:
+            self._stored[name] = materialize(build())
+        return self._stored[name]
+
     def docs(self):
         return R.report_documents(self.reports)
 
     def catalog(self):
-        return R.report_catalog(self.docs())
+        return self.layout().select("report_id", "path", "kind", "state", "label",
+                                    F.col("label").isNotNull().alias("has_label"))
 
     def layout(self):
-        return R.report_layout(self.docs())
+        """Parsed reports (lines, header, rows, year column) with the parse checks."""
+        return self._keep("layout", lambda: R.with_parse_checks(R.report_layout(self.docs()), years=self.years))
 
     def checks(self):
-        return R.with_parse_checks(self.layout(), years=self.years)
+        return self.layout().drop("lines", "rows", "names")
 
     def counts(self):
-        return R.report_month_cells(self.layout(), self.years)
+        return self._keep("counts", lambda: R.report_month_cells(self.layout(), self.years))
 
     def quarantine(self):
         return self.checks().where(F.col("reason").isNotNull()).select("report_id", "path", "reason")
 
     def cities(self):
-        return city_labels(self.catalog(), self.name_fixes)
+        return self._keep("cities", lambda: city_labels(self.catalog(), self.name_fixes))
 
     def counties(self):
-        return county_labels(self.catalog(), self.name_fixes)
+        return self._keep("counties", lambda: county_labels(self.catalog(), self.name_fixes))
 
     def components(self):
-        return agency_components(self.cities(), self.aliases)
+        return self._keep("components", lambda: agency_components(self.cities(), self.aliases))
 
     def bases(self):
-        return gazetteer_bases(self.gazetteer)
+        return self._keep("bases", lambda: gazetteer_bases(self.gazetteer))
 
     def matches(self):
-        return place_matches(self.components(), self.counties(), self.bases(), self.threshold)
+        return self._keep("matches", lambda: place_matches(self.components(), self.counties(),
+                                                           self.bases(), self.threshold))
 
     def similarity(self):
         return name_similarity(self.components(), self.counties(), self.bases(), self.threshold)
@@ -332,10 +344,11 @@ class AgencyJob:
         return population_choice(self.estimates, self.years)
 
     def label_years(self):
-        return agency_label_years(self.components(), self.counties(), self.matches(), self.choice(), self.years)
+        return self._keep("label_years", lambda: agency_label_years(
+            self.components(), self.counties(), self.matches(), self.choice(), self.years))
 
     def population(self):
-        return agency_population(self.label_years(), self.matches())
+        return self._keep("population", lambda: agency_population(self.label_years(), self.matches()))
 
     def population_failures(self):
         return population_failures(self.label_years())
@@ -344,12 +357,17 @@ class AgencyJob:
         return slug_variants(self.components())
 
     def coverage(self):
-        cz = component_zips(self.components(), self.overrides, self.directory, self.variants())
-        return agency_coverage(self.components(), self.counties(), cz, self.directory)
+        def build():
+            cz = component_zips(self.components(), self.overrides, self.directory, self.variants())
+            return agency_coverage(self.components(), self.counties(), cz, self.directory)
+        return self._keep("coverage", build)
 
     def resolution(self):
         """Per .csv report: the first failing step, parse checks first, then matching,
         population and coverage (null when the agency is fully resolved)."""
+        return self._keep("resolution", self._resolution)
+
+    def _resolution(self):
         n_years = self.years[1] - self.years[0] + 1
         labels = match_labels(self.components(), self.counties()).select("report_id", "label")
         m = self.matches().select("report_id", "label", F.lit(True).alias("hit"))

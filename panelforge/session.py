@@ -70,3 +70,11 @@ def ensure_checkpoint_dir(spark: SparkSession) -> str:
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder below the checkpoint root for one run."""
     return os.path.join(ensure_checkpoint_dir(spark), f"{name}-{uuid.uuid4().hex[:12]}")
+
+
+def materialize(df):
+    """Store a DataFrame as a reliable checkpoint under the session's checkpoint root
+    and return the stored copy: its lineage is cut and lost executors recompute nothing
+    upstream of it."""
+    ensure_checkpoint_dir(df.sparkSession)
+    return df.checkpoint(eager=True)
