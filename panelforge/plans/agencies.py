@@ -395,3 +395,31 @@ class AgencyJob:
 
     def zip_rates(self, kind: str):
         return zip_month_rates(self.month_rates(kind), self.coverage())
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements over the input tables for the stages that SQL states directly.
+
+AREA_POPULATION_CHOICE_SQL = r"""
+SELECT kind, code, year, source, population FROM (
+  SELECT kind, code, year, source, population,
+         row_number() OVER (PARTITION BY kind, code, year
+                            ORDER BY CASE source WHEN 'acs1' THEN 1 WHEN 'acs5' THEN 2 ELSE 3 END) AS rn
+  FROM estimates
+  WHERE year BETWEEN 2018 AND 2023 AND population IS NOT NULL
+    AND (source IN ('acs1', 'acs5') OR (source = 'decennial' AND year = 2020))
+) t WHERE rn = 1
+"""
+
+GAZETTEER_BASE_NAMES_SQL = r"""
+WITH n AS (
+  SELECT *, trim(regexp_replace(regexp_replace(lower(strip_accents(split_part(name, ',', 1))),
+                                               '[().,]+', ' ', 'g'), '\s+', ' ', 'g')) AS norm
+  FROM gazetteer
+)
+SELECT entry_id, kind, vintage, state, code,
+       trim(regexp_replace(CASE WHEN kind = 'county' THEN regexp_replace(norm, '\bcounty\b', '', 'g')
+                                ELSE regexp_replace(norm, '\b(city|town|village|cdp|balance)\b', '', 'g') END,
+                           '\s+', ' ', 'g')) AS base
+FROM n
+"""

@@ -88,3 +88,47 @@ def business_openings_by_zip_year(spark: SparkSession, data_dir: str, out_dir: s
 def business_openings_study_years(spark: SparkSession, data_dir: str) -> DataFrame:
     """Opening counts of the study years only."""
     return openings_in_period(_openings(spark, data_dir)).orderBy("postal_code", "year")
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements over the input tables that state what the business tables hold.
+
+BUSINESS_VALID_ZIPS_SQL = r"""
+SELECT business_id, regexp_replace(postal_code, '^\s+|\s+$', '', 'g') AS postal_code
+FROM businesses
+WHERE regexp_full_match(regexp_replace(postal_code, '^\s+|\s+$', '', 'g'), '[0-9]{5}')
+"""
+
+BUSINESS_ZIP_EXTRACTION_SQL = r"""
+SELECT business_id,
+       nullif(regexp_extract(postal_code, '[0-9]{5}'), '') AS zip_lenient,
+       CASE WHEN regexp_full_match(regexp_replace(postal_code, '^\s+|\s+$', '', 'g'), '[0-9]{5}')
+            THEN regexp_replace(postal_code, '^\s+|\s+$', '', 'g') END AS zip_strict
+FROM businesses
+"""
+
+FIRST_REVIEW_PER_BUSINESS_SQL = r"""
+WITH m AS (SELECT business_id, min(date) AS d FROM reviews GROUP BY business_id),
+p AS (
+  SELECT business_id,
+         CASE WHEN regexp_full_match(d, '[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                THEN try_strptime(d, '%Y-%m-%d %H:%M:%S')
+              WHEN regexp_full_match(d, '[0-9]{4}/[0-9]{2}/[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}')
+                THEN try_strptime(d, '%Y/%m/%d %H:%M:%S') END AS first_review
+  FROM m
+)
+SELECT business_id, first_review, CAST(year(first_review) AS INTEGER) AS year
+FROM p WHERE first_review IS NOT NULL
+"""
+
+BUSINESS_OPENINGS_BY_ZIP_YEAR_SQL = f"""
+SELECT v.postal_code, f.year, count(*) AS business_count
+FROM ({FIRST_REVIEW_PER_BUSINESS_SQL}) f JOIN ({BUSINESS_VALID_ZIPS_SQL}) v USING (business_id)
+GROUP BY v.postal_code, f.year
+ORDER BY v.postal_code, f.year
+"""
+
+BUSINESS_OPENINGS_STUDY_YEARS_SQL = f"""
+SELECT * FROM ({BUSINESS_OPENINGS_BY_ZIP_YEAR_SQL}) o WHERE year BETWEEN 2018 AND 2023
+ORDER BY postal_code, year
+"""

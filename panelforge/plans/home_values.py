@@ -77,3 +77,41 @@ def home_values_annual_long(spark: SparkSession, data_dir: str) -> DataFrame:
 def home_values_annual_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """Yearly mean home value per padded ZIP, one column per study year."""
     return annual_wide(annual_long(_monthly(spark, data_dir)))
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements over the input tables that state what the home value tables hold.
+
+HOME_VALUES_MONTHLY_LONG_SQL = r"""
+WITH s AS (
+  SELECT region_name, COLUMNS('^v_(2018|2019|2020|2021|2022|2023)_[0-9]{2}_[0-9]{2}$')
+  FROM home_values WHERE region_name IS NOT NULL
+), u AS (
+  FROM s UNPIVOT INCLUDE NULLS (zhvi FOR col IN (COLUMNS(* EXCLUDE (region_name))))
+)
+SELECT CASE WHEN length(region_name) < 5 THEN lpad(region_name, 5, '0') ELSE region_name END AS "ZIP",
+       CAST(strptime(substr(col, 3), '%Y_%m_%d') AS DATE) AS "Date",
+       CAST(zhvi AS DOUBLE) AS "ZHVI",
+       CAST(substr(col, 3, 4) AS INTEGER) AS "Year",
+       CAST(substr(col, 8, 2) AS INTEGER) AS "Month"
+FROM u
+ORDER BY "ZIP", "Date"
+"""
+
+HOME_VALUES_ANNUAL_LONG_SQL = f"""
+SELECT "ZIP" AS zip, "Year" AS year, avg("ZHVI") AS value
+FROM ({HOME_VALUES_MONTHLY_LONG_SQL}) m
+GROUP BY "ZIP", "Year"
+"""
+
+HOME_VALUES_ANNUAL_WIDE_SQL = f"""
+SELECT zip AS "RegionName",
+       max(value) FILTER (WHERE year = 2018) AS "2018",
+       max(value) FILTER (WHERE year = 2019) AS "2019",
+       max(value) FILTER (WHERE year = 2020) AS "2020",
+       max(value) FILTER (WHERE year = 2021) AS "2021",
+       max(value) FILTER (WHERE year = 2022) AS "2022",
+       max(value) FILTER (WHERE year = 2023) AS "2023"
+FROM ({HOME_VALUES_ANNUAL_LONG_SQL}) a
+GROUP BY zip
+"""

@@ -137,3 +137,73 @@ def income_monthly_expanded(spark: SparkSession, data_dir: str) -> DataFrame:
 def income_profile_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows and distinct ZIPs of the clean income table, per year and overall."""
     return income_profile(_clean(spark, data_dir))
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements over the input tables (registered as views under their names) that
+# state what the income tables hold; the tests compare the Spark jobs with them.
+
+INCOME_LINES_SQL = r"""
+WITH rule AS (
+  SELECT file_name, count(name) > 0 AS by_name FROM income_extracts GROUP BY file_name
+), parsed AS (
+  SELECT e.file_name, e.line_no, r.by_name,
+         TRY_CAST(regexp_extract(e.file_name, '20[0-9]{2}') AS INTEGER) AS year,
+         CASE WHEN r.by_name THEN nullif(regexp_extract(e.name, 'ZCTA5\s*([0-9]{5})', 1), '')
+              ELSE coalesce(nullif(regexp_extract(e.geo_id, 'US([0-9]{5})', 1), ''),
+                            nullif(regexp_extract(e.geo_id, '[0-9]{5}'), '')) END AS zipcode,
+         trim(replace(replace(e.s1903_c03_001e, ',', ''), '+', '')) AS txt
+  FROM income_extracts e JOIN rule r USING (file_name)
+)
+SELECT file_name, line_no, by_name, year, zipcode,
+       CASE WHEN regexp_full_match(txt, '[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)') THEN CAST(txt AS DOUBLE) END AS v
+FROM parsed
+"""
+
+INCOME_BY_ZIP_YEAR_SQL = f"""
+SELECT zipcode, year, avg(v) AS median_income
+FROM ({INCOME_LINES_SQL}) l
+WHERE zipcode IS NOT NULL AND v IS NOT NULL AND year IS NOT NULL
+GROUP BY zipcode, year
+"""
+
+INCOME_FILE_ZIP_RULE_SQL = f"""
+SELECT file_name, any_value(year) AS year,
+       CASE WHEN bool_or(by_name) THEN 'name' ELSE 'geo_id' END AS rule,
+       count(*) AS lines, count(*) FILTER (WHERE zipcode IS NOT NULL AND v IS NOT NULL) AS usable
+FROM ({INCOME_LINES_SQL}) l
+GROUP BY file_name
+"""
+
+INCOME_WIDE_BY_YEAR_SQL = f"""
+SELECT zipcode,
+       max(median_income) FILTER (WHERE year = 2018) AS "2018",
+       max(median_income) FILTER (WHERE year = 2019) AS "2019",
+       max(median_income) FILTER (WHERE year = 2020) AS "2020",
+       max(median_income) FILTER (WHERE year = 2021) AS "2021",
+       max(median_income) FILTER (WHERE year = 2022) AS "2022",
+       max(median_income) FILTER (WHERE year = 2023) AS "2023"
+FROM ({INCOME_BY_ZIP_YEAR_SQL}) c
+WHERE year BETWEEN 2018 AND 2023
+GROUP BY zipcode
+ORDER BY zipcode
+"""
+
+INCOME_LONG_PADDED_SQL = f"""
+SELECT CASE WHEN length(w.zipcode) < 5 THEN lpad(w.zipcode, 5, '0') ELSE w.zipcode END AS "ZIP",
+       y.year AS "Year", c.median_income AS "Income"
+FROM (SELECT DISTINCT zipcode FROM ({INCOME_BY_ZIP_YEAR_SQL}) a WHERE year BETWEEN 2018 AND 2023) w
+CROSS JOIN (SELECT CAST(range AS INTEGER) AS year FROM range(2018, 2024)) y
+LEFT JOIN ({INCOME_BY_ZIP_YEAR_SQL}) c ON c.zipcode = w.zipcode AND c.year = y.year
+"""
+
+INCOME_MONTHLY_EXPANDED_SQL = f"""
+SELECT l."ZIP" AS zip, l."Year" AS year, CAST(m.range AS INTEGER) AS month, l."Income" AS median_income
+FROM ({INCOME_LONG_PADDED_SQL}) l CROSS JOIN range(1, 13) m
+"""
+
+INCOME_PROFILE_BY_YEAR_SQL = f"""
+SELECT year, count(*) AS rows, count(DISTINCT zipcode) AS distinct_zips
+FROM ({INCOME_BY_ZIP_YEAR_SQL}) c
+GROUP BY ROLLUP (year)
+"""

@@ -86,3 +86,59 @@ def census_population_values(responses: DataFrame) -> DataFrame:
         F.get(parts, 0).alias("source"), F.get(parts, 1).try_cast("int").alias("year"),
         F.get(parts, 2).alias("code"),
         parse_integer(F.get(F.get(F.col("rows"), 1), 1), strip="").alias("population"))
+
+
+# --------------------------------------------------------------------------- reference SQL
+# DuckDB statements over lookup_responses that state what the parsed tables hold.
+# (The typed HTML mode needs a look-ahead, which DuckDB's regular expressions lack.)
+
+HTML_ZIP_CELLS_UNTYPED_SQL = r"""
+SELECT DISTINCT 'untyped' AS mode, lookup_key AS slug, z AS zip
+FROM (SELECT lookup_key, unnest(regexp_extract_all(body, '>\s*([0-9]{5})\s*<', 1)) AS z
+      FROM lookup_responses WHERE kind = 'zip_page' AND status = 200) t
+"""
+
+JSON_ZIP_CODES_SQL = r"""
+WITH ok AS (
+  SELECT lookup_key, body FROM lookup_responses
+  WHERE kind = 'zip_json' AND status = 200 AND json_valid(body)
+    AND json_type(body) = 'OBJECT' AND json_type(body, '$.places') = 'ARRAY'
+), p AS (
+  SELECT lookup_key, unnest(CAST(json_extract(body, '$.places') AS JSON[])) AS place FROM ok
+)
+SELECT DISTINCT lookup_key AS slug, place ->> 'post code' AS zip
+FROM p
+WHERE json_type(place) = 'OBJECT' AND json_type(place, '$."post code"') = 'VARCHAR'
+  AND (place ->> 'post code') <> ''
+"""
+
+CENSUS_AREA_CANDIDATES_SQL = r"""
+WITH latest AS (
+  SELECT * FROM lookup_responses
+  WHERE kind IN ('place_list', 'county_list') AND status = 200
+  QUALIFY row_number() OVER (PARTITION BY kind, lookup_key ORDER BY fetched_at DESC, response_id DESC) = 1
+), ok AS (
+  SELECT * FROM latest WHERE json_valid(body) AND json_type(body) = 'ARRAY'
+)
+SELECT lookup_key, kind, CAST(i - 1 AS INTEGER) AS ordinal,
+       body -> CAST(i AS INTEGER) ->> 0 AS name, body -> CAST(i AS INTEGER) ->> 1 AS state,
+       body -> CAST(i AS INTEGER) ->> 2 AS code
+FROM ok, range(1, CAST(json_array_length(body) AS BIGINT)) r(i)
+"""
+
+CENSUS_POPULATION_VALUES_SQL = r"""
+WITH ok AS (
+  SELECT * FROM lookup_responses
+  WHERE kind = 'population' AND status = 200 AND json_valid(body)
+    AND json_type(body) = 'ARRAY' AND json_array_length(body) >= 2
+), latest AS (
+  SELECT * FROM ok
+  QUALIFY row_number() OVER (PARTITION BY lookup_key ORDER BY fetched_at DESC, response_id DESC) = 1
+)
+SELECT split_part(lookup_key, '/', 1) AS source,
+       TRY_CAST(split_part(lookup_key, '/', 2) AS INTEGER) AS year,
+       split_part(lookup_key, '/', 3) AS code,
+       CASE WHEN regexp_full_match(trim(body -> 1 ->> 1), '[+-]?[0-9]+')
+            THEN CAST(trim(body -> 1 ->> 1) AS BIGINT) END AS population
+FROM latest
+"""
