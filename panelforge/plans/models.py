@@ -77,6 +77,32 @@ def standardize(df: DataFrame, stats: dict[str, tuple[float, float]]) -> DataFra
                            for f in FEATURES})
 
 
+def fit_linear_model(train: DataFrame, kind: str, label: str = "zhvi", features: str = "features",
+                     alpha: float = 1.0):
+    """Fit one linear model with intercept on an assembled feature column.
+
+    * ``linear``: least squares.
+    * ``ridge``: least squares plus ``alpha`` times the squared coefficients. MLlib
+      divides the label by its deviation and averages the loss over rows, so the
+      same penalty is ``alpha * stddev_pop(label) / n`` in its units.
+    * ``lasso``: squared error over 2n plus ``alpha`` times the absolute coefficients,
+      which is MLlib's elastic net at mixing 1 with ``regParam = alpha``.
+    """
+    if kind == "linear":
+        lr = LinearRegression(regParam=0.0, elasticNetParam=0.0, solver="normal")
+    elif kind == "ridge":
+        s = train.agg(F.stddev_pop(label).alias("s"), F.count(F.lit(1)).alias("n")).first()
+        lr = LinearRegression(regParam=alpha * (s["s"] or 0.0) / max(s["n"], 1),
+                              elasticNetParam=0.0, solver="normal")
+    elif kind == "lasso":
+        lr = LinearRegression(regParam=alpha, elasticNetParam=1.0, solver="l-bfgs",
+                              maxIter=10000, tol=1e-12)
+    else:
+        raise ValueError(kind)
+    lr.setLabelCol(label).setFeaturesCol(features).setStandardization(False).setFitIntercept(True)
+    return lr.fit(train)
+
+
 class ModelStudy:
     """Feature matrix, split, scaling and the five fitted models of one panel."""
 
@@ -98,7 +124,7 @@ class ModelStudy:
         """Stored feature matrix with split and standardised features."""
         if self._matrix is None:
             raw = write_table(labelled_features(self.panel), os.path.join(self.work_dir, "labelled"))
-            filled = impute_medians(raw, [MATRIX[f] for f in FEATURES])
+            filled = impute_medians(raw, [MATRIX[f] for f in FEATURES if f != "year"])
             split = filled.withColumn("split", split_column(self.seed, self.test_fraction))
             stats = train_stats(split, [MATRIX[f] for f in FEATURES])
             self._matrix = write_table(standardize(split, stats), os.path.join(self.work_dir, "matrix"))
@@ -130,18 +156,7 @@ class ModelStudy:
         if name in self._fits:
             return self._fits[name]
         if name in LINEAR_MODELS:
-            train = self._train(True)
-            if name == "linear":
-                lr = LinearRegression(regParam=0.0, elasticNetParam=0.0, solver="normal")
-            elif name == "ridge":
-                s = train.agg(F.stddev_pop("zhvi").alias("s"), F.count(F.lit(1)).alias("n")).first()
-                lr = LinearRegression(regParam=self.alpha * (s["s"] or 0.0) / s["n"],
-                                      elasticNetParam=0.0, solver="normal")
-            else:
-                lr = LinearRegression(regParam=self.alpha, elasticNetParam=1.0, solver="normal",
-                                      maxIter=10000, tol=1e-12)
-            lr.setLabelCol("zhvi").setFeaturesCol("features").setStandardization(False).setFitIntercept(True)
-            m = lr.fit(train)
+            m = fit_linear_model(self._train(True), name, alpha=self.alpha)
             res = {"model": m, "shift": 0.0, "scaled": True,
                    "coefficients": dict(zip(FEATURES, [float(v) for v in m.coefficients])),
                    "intercept": float(m.intercept)}
