@@ -25,6 +25,18 @@ PLAIN_LABEL = r'(?i)^\s*"?\s*Jurisdiction\s*:(.*)$'
 QUARANTINE_REASONS = ("no_label", "no_header", "no_year_column", "no_counts")
 
 
+def settle(df: DataFrame) -> DataFrame:
+    """Pin the current columns as computed values.
+
+    The optimizer inlines a projected expression into every later expression that
+    uses it, and pushes filters below projections by substituting expressions. For
+    the large array expressions of the parse this would decode and split a file many
+    times per row. Passing the row through a one-element ``inline`` (a generator)
+    stops both: later steps read the values the generator produced.
+    """
+    return df.select(F.inline(F.array(F.struct(*[F.col(f"`{c}`") for c in df.columns]))))
+
+
 def csv_fields(line: Column) -> Column:
     """Split one CSV line into its fields, unquoting quoted ones."""
     raw = F.regexp_extract_all(line, F.lit(CSV_FIELD), 1)
@@ -51,10 +63,10 @@ def report_documents(reports: DataFrame) -> DataFrame:
 
     Input columns: report_id, path, kind, state, content (BINARY).
     """
-    return (reports
-            .where(F.col("path").rlike(r"(?i)\.csv$"))
-            .select("report_id", "path", "kind", "state",
-                    split_lines(F.decode(F.col("content"), "ISO-8859-1")).alias("lines")))
+    return settle(reports
+                  .where(F.col("path").rlike(r"(?i)\.csv$"))
+                  .select("report_id", "path", "kind", "state",
+                          split_lines(F.decode(F.col("content"), "ISO-8859-1")).alias("lines")))
 
 
 def scan_report_files(spark: SparkSession, folder: str, kind: str | None = None,
@@ -125,12 +137,15 @@ def report_layout(docs: DataFrame) -> DataFrame:
     t1 = _position(lines, lambda l: l.rlike(r"(?i)\bsummary\s*month\b"))
     t2 = _position(lines, _all_months)
     t3 = _position(lines, lambda l: l.rlike(r"(?i)\byear\b"))
-    tier = F.when(t1 > 0, 1).when(t2 > 0, 2).when(t3 > 0, 3)
-    line_no = F.when(t1 > 0, t1).when(t2 > 0, t2).when(t3 > 0, t3)
 
-    staged = docs.select(
+    staged = settle(docs.select(
         "report_id", "path", "kind", "state", "lines",
-        tier.alias("header_tier"), line_no.alias("header_line"))
+        F.struct(t1.alias("t1"), t2.alias("t2"), t3.alias("t3")).alias("tiers")))
+    t1, t2, t3 = F.col("tiers.t1"), F.col("tiers.t2"), F.col("tiers.t3")
+    staged = staged.select(
+        "report_id", "path", "kind", "state", "lines",
+        F.when(t1 > 0, 1).when(t2 > 0, 2).when(t3 > 0, 3).alias("header_tier"),
+        F.when(t1 > 0, t1).when(t2 > 0, t2).when(t3 > 0, t3).alias("header_line"))
 
     names = F.transform(csv_fields(F.get(lines, F.col("header_line") - 1)), lambda n: F.trim(n))
     skip = F.coalesce(F.get(lines, F.col("header_line")).rlike(r'(?i)^\s*"?summary date"?\s*$'), F.lit(False))
@@ -138,10 +153,10 @@ def report_layout(docs: DataFrame) -> DataFrame:
     body = F.slice(lines, start, F.greatest(F.size(lines) - start + 1, F.lit(0)))
     rows = F.transform(F.filter(body, lambda l: F.trim(l) != ""), csv_fields)
 
-    staged = staged.select(
+    staged = settle(staged.select(
         "*",
         F.when(F.col("header_line").isNotNull(), names).alias("names"),
-        F.when(F.col("header_line").isNotNull(), rows).alias("rows"))
+        F.when(F.col("header_line").isNotNull(), rows).alias("rows")))
 
     n = F.col("names")
     r = F.col("rows")
@@ -157,8 +172,8 @@ def report_layout(docs: DataFrame) -> DataFrame:
         F.nullif(by_value, F.lit(0)),
     )
     month_pos = F.array(*[F.array_position(n, m) for m in MONTH_NAMES])
-    return staged.select("*", pick.alias("year_pos"), month_pos.alias("month_pos")) \
-                 .withColumn("year_column", F.get(n, F.col("year_pos") - 1))
+    picked = settle(staged.select("*", pick.alias("year_pos"), month_pos.alias("month_pos")))
+    return picked.withColumn("year_column", F.get(n, F.col("year_pos") - 1))
 
 
 def _row_year(row: Column, year_pos: Column) -> Column:
