@@ -11,7 +11,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelforge.functions.values import extract_zip, format_month_year, round_half_even
+from panelforge.functions.values import extract_zip, format_month_year, pad_zip, round_half_even
 from panelforge.plans import business, home_values, income
 from panelforge.plans.agencies import AgencyJob, combined_rates
 from panelforge.sources.tables import Tables
@@ -33,9 +33,11 @@ def training_panel(rates: DataFrame, income_long: DataFrame, openings: DataFrame
                              F.col("Income").alias("median_income"))
     biz = openings.select(extract_zip(F.col("postal_code")).alias("zip"), "year", "business_count") \
                   .where(F.col("zip").isNotNull())
+    # Two index rows naming the same ZIP would multiply panel rows; they are averaged.
     hv = home_monthly.select(extract_zip(F.col("ZIP")).alias("zip"), F.col("Year").alias("year"),
-                             F.col("Month").alias("month"), round_half_even(F.col("ZHVI"), 2).alias("ZHVI")) \
-                     .where(F.col("zip").isNotNull())
+                             F.col("Month").alias("month"), "ZHVI") \
+                     .where(F.col("zip").isNotNull()) \
+                     .groupBy("zip", "year", "month").agg(round_half_even(F.avg("ZHVI"), 2).alias("ZHVI"))
     p = base.join(inc, ["zip", "year"], "left").join(biz, ["zip", "year"], "left") \
             .join(hv, ["zip", "year", "month"], "left")
     return p.select(format_month_year(F.col("year"), F.col("month")).alias("month/year"), "zip",
@@ -47,7 +49,12 @@ def build_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     t = Tables(spark, data_dir)
     job = AgencyJob.from_tables(t)
     rates = combined_rates(job.zip_rates("police"), job.zip_rates("sheriff"))
-    inc = income.income_long(income.income_wide(income.income_by_zip_year(income.income_lines(t.income_extracts))))
+    # The clean long income joins directly: a ZIP-year absent here and a ZIP-year whose
+    # wide cell is missing both leave the panel's income null, so the pivot to wide
+    # and back (and its shuffle) is skipped.
+    clean = income.income_by_zip_year(income.income_lines(t.income_extracts))
+    inc = clean.where(F.col("year").between(*income.YEARS)).select(
+        pad_zip(F.col("zipcode")).alias("ZIP"), F.col("year").alias("Year"), F.col("median_income").alias("Income"))
     opened = business.openings_in_period(business.openings(business.first_reviews(t.reviews),
                                                            business.valid_zip_businesses(t.businesses)))
     hv = home_values.monthly_long(t.home_values)
