@@ -164,7 +164,8 @@ class ModelStudy:
             train = self._train(False)
             rf = RandomForestRegressor(labelCol="zhvi", featuresCol="features", numTrees=100,
                                        featureSubsetStrategy="all", maxDepth=self.forest_depth,
-                                       maxBins=self.forest_bins, seed=self.seed, subsamplingRate=1.0)
+                                       maxBins=self.forest_bins, seed=self.seed, subsamplingRate=1.0,
+                                       cacheNodeIds=True, checkpointInterval=10, maxMemoryInMB=512)
             m = rf.fit(train)
             res = {"model": m, "shift": 0.0, "scaled": False,
                    "importances": dict(zip(FEATURES, [float(v) for v in m.featureImportances.toArray()]))}
