@@ -62,3 +62,8 @@ def assert_same_rows(got: list[tuple], want: list[tuple]):
     assert len(got) == len(want), f"{len(got)} rows, expected {len(want)}"
     for g, w in zip(got, want):
         assert g == w, f"{g} != {w}"
+
+
+def norm_rows(rows) -> list[tuple]:
+    """Plain Python rows, normalised and sorted like ``rows_of``."""
+    return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)

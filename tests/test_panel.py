@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, rows_of
+from conftest import assert_same_rows, data_dir, norm_rows, rows_of
 from panelforge.plans import business, home_values, income, panel, rate_tables
 
 
@@ -28,7 +28,7 @@ def test_panel_is_rates_joined_with_sources(spark, folder):
         zhvi = rint(sum(vals) / len(vals), 2) if vals else None
         want.append((r["month"], z, inc.get((z, y)), r["crime_rate_per_1000"], biz.get((z, y)), zhvi))
     got = rows_of(panel.zip_month_training_panel(spark, d))
-    assert_same_rows(got, rows_of_list(want))
+    assert_same_rows(got, norm_rows(want))
 
     shape = {r["year"]: (r["rows"], r["columns"], r["distinct_zips"])
              for r in panel.panel_shape_profile(spark, d).collect()}
@@ -39,7 +39,3 @@ def test_panel_is_rates_joined_with_sources(spark, folder):
     for y, zs in years.items():
         assert shape[y] == (len(zs), 6, len(set(zs)))
 
-
-def rows_of_list(rows):
-    from conftest import _norm
-    return sorted((tuple(_norm(x) for x in r) for r in rows), key=repr)
