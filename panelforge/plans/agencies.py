@@ -25,7 +25,8 @@ from panelforge.functions.text import (apply_substring_fixes, base_area_name, ci
                                        normalize_text, slugify)
 from panelforge.functions.values import format_month_year, rate_per_1000, round_half_even
 from panelforge.operators.matching import jaccard_pairs, tiered_match
-from panelforge.session import materialize
+from panelforge.session import materialize, reuse
+from panelforge.sources.tables import Tables, table_path
 from panelforge.sources import reports as R
 
 YEARS = (2018, 2023)
@@ -397,6 +398,17 @@ class AgencyJob:
         return zip_month_rates(self.month_rates(kind), self.coverage())
 
 
+JOB_TABLES = ("agency_reports", "name_fixes", "agency_aliases", "gazetteer", "estimates",
+              "zip_overrides", "zip_directory")
+
+
+def agency_job(spark, data_dir: str, **kw) -> AgencyJob:
+    """The job over one folder of input tables, shared by every published table of the
+    session while those input files stay unchanged."""
+    return reuse(spark, f"agency_job{sorted(kw.items())}", [table_path(data_dir, t) for t in JOB_TABLES],
+                 lambda: AgencyJob.from_tables(Tables(spark, data_dir), **kw))
+
+
 # --------------------------------------------------------------------------- reference SQL
 # DuckDB statements over the input tables for the stages that SQL states directly.
 

@@ -21,7 +21,8 @@ from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField,
 
 from panelforge.operators.aggregate import exact_medians, missing_profile
 from panelforge.plans.panel import PANEL_COLUMNS, build_panel
-from panelforge.session import new_work_dir
+from panelforge.session import new_work_dir, reuse
+from panelforge.sources.tables import INPUT_TABLES, table_path
 from panelforge.sources.files import write_table
 
 # Feature names as published, and their columns in the feature matrix.
@@ -246,7 +247,10 @@ def best_models(metrics: DataFrame) -> DataFrame:
 # --------------------------------------------------------------------------- tables
 
 def _study(spark: SparkSession, data_dir: str) -> ModelStudy:
-    return ModelStudy.from_tables(spark, data_dir)
+    """One study per session and state of the input files: every model table of a run
+    reads the same stored feature matrix and the same fitted models."""
+    inputs = [table_path(data_dir, t) for t in INPUT_TABLES]
+    return reuse(spark, "model_study", inputs, lambda: ModelStudy.from_tables(spark, data_dir))
 
 
 def model_feature_matrix(spark, data_dir):

@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from panelforge.functions.values import extract_zip, format_month_year, pad_zip, round_half_even
 from panelforge.plans import business, home_values, income
-from panelforge.plans.agencies import AgencyJob, combined_rates
+from panelforge.plans.agencies import agency_job, combined_rates
 from panelforge.sources.tables import Tables
 
 PANEL_COLUMNS = ["month/year", "zip", "median_income", "crime_rate_per_1000", "business_count", "ZHVI"]
@@ -47,7 +47,7 @@ def training_panel(rates: DataFrame, income_long: DataFrame, openings: DataFrame
 def build_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     """The panel from the raw input tables, with helper columns year and month."""
     t = Tables(spark, data_dir)
-    job = AgencyJob.from_tables(t)
+    job = agency_job(spark, data_dir)
     rates = combined_rates(job.zip_rates("police"), job.zip_rates("sheriff"))
     # The clean long income joins directly: a ZIP-year absent here and a ZIP-year whose
     # wide cell is missing both leave the panel's income null, so the pivot to wide

@@ -12,14 +12,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelforge.plans.agencies import AgencyJob, combined_rates, source_totals
+from panelforge.plans.agencies import AgencyJob, agency_job, combined_rates, source_totals
 from panelforge.session import new_work_dir
 from panelforge.sources.files import write_csv, write_table
 from panelforge.sources.tables import Tables
 
 
 def _job(spark: SparkSession, data_dir: str) -> AgencyJob:
-    return AgencyJob.from_tables(Tables(spark, data_dir))
+    return agency_job(spark, data_dir)
 
 
 def _out(spark: SparkSession, out_dir: str | None, name: str) -> str:

@@ -99,3 +99,35 @@ def list_names(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(p):
         return []
     return [s.getPath().getName() for s in fs.listStatus(p)]
+
+
+def files_fingerprint(spark: SparkSession, paths: list[str]) -> tuple:
+    """(path, size, modification time) of every file below the given paths: changes
+    whenever any input file is added, removed or rewritten."""
+    out = []
+    for path in paths:
+        fs, p = _fs(spark, path)
+        if not fs.exists(p):
+            out.append((path, None, None))
+            continue
+        it = fs.listFiles(p, True)
+        while it.hasNext():
+            s = it.next()
+            out.append((s.getPath().toString(), s.getLen(), s.getModificationTime()))
+    return tuple(sorted(out))
+
+
+_REUSED: dict = {}
+
+
+def reuse(spark: SparkSession, kind: str, inputs: list[str], build):
+    """One object per session, kind and state of the input files.
+
+    Jobs whose stages are stored as checkpoints are built once per session for the
+    same unchanged inputs, so several published tables of one run share the stored
+    stages instead of recomputing them. Any change to the input files builds anew.
+    """
+    key = (spark.sparkContext.applicationId, kind, files_fingerprint(spark, inputs))
+    if key not in _REUSED:
+        _REUSED[key] = build()
+    return _REUSED[key]

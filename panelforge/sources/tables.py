@@ -13,9 +13,13 @@ INPUT_TABLES = (
 )
 
 
+def table_path(data_dir: str, name: str) -> str:
+    return os.path.join(data_dir, f"{name}.parquet")
+
+
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """``<data_dir>/<name>.parquet``; column pruning and filters reach the scan."""
-    return spark.read.parquet(os.path.join(data_dir, f"{name}.parquet"))
+    return spark.read.parquet(table_path(data_dir, name))
 
 
 class Tables:
