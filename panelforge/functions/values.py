@@ -97,3 +97,10 @@ def plain_decimal_text(c: Column) -> Column:
     d = c.cast("decimal(38,18)").cast("string")
     d = F.regexp_replace(F.regexp_replace(d, r"(\.[0-9]*?)0+$", "$1"), r"\.$", ".0")
     return F.when(F.instr(s, "E") > 0, d).otherwise(s)
+
+
+def parse_number(c: Column, strip: str = "") -> Column:
+    """Like ``parse_decimal`` but also accepts an exponent ('1.23456785E7'), as written
+    by CSV writers for large or small doubles. 'nan', 'inf' and '1d' stay null."""
+    s = F.trim(F.translate(c, strip, "")) if strip else F.trim(c)
+    return F.when(s.rlike(r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"), s.try_cast("double"))

@@ -39,3 +39,11 @@ def test_panel_is_rates_joined_with_sources(spark, folder):
     for y, zs in years.items():
         assert shape[y] == (len(zs), 6, len(set(zs)))
 
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_panel_from_published_files_equals_table_panel(spark, folder):
+    from panelforge.plans import file_panel
+    d = data_dir(folder)
+    assert_same_rows(rows_of(file_panel.zip_month_panel_from_files(spark, d)),
+                     rows_of(panel.zip_month_training_panel(spark, d)))
