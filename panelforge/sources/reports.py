@@ -79,13 +79,38 @@ def scan_report_files(spark: SparkSession, folder: str, kind: str | None = None,
     df = (spark.read.format("binaryFile")
           .option("pathGlobFilter", "*.[cC][sS][vV]")
           .option("recursiveFileLookup", str(recursive).lower())
-          .load(folder))
+          .load(folder)
+          .select("path", "content", "modificationTime"))
+    # File scans skip zero-length files; an empty report must still be seen (and
+    # quarantined), so those are taken from the folder listing.
+    empty = _empty_report_files(spark, folder, recursive)
+    if empty:
+        df = df.unionByName(spark.createDataFrame(
+            [(p, bytearray(), t) for p, t in empty],
+            "path string, content binary, modificationTime timestamp"))
     return df.select(
         F.xxhash64("path").alias("report_id"), "path",
         F.lit(kind).cast("string").alias("kind"), F.lit(state).cast("string").alias("state"),
         "content", F.col("modificationTime").alias("modified_at"))
 
 
+def _empty_report_files(spark: SparkSession, folder: str, recursive: bool) -> list:
+    """(path, modification time) of the zero-length .csv files of a folder."""
+    import datetime as dt
+    jvm = spark.sparkContext._jvm
+    root = jvm.org.apache.hadoop.fs.Path(folder)
+    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    out = []
+    it = fs.listFiles(root, recursive)
+    while it.hasNext():
+        st = it.next()
+        name = st.getPath().getName()
+        if st.getLen() == 0 and name.lower().endswith(".csv") and not name.startswith((".", "_")):
+            out.append((st.getPath().toString(),
+                        dt.datetime.fromtimestamp(st.getModificationTime() / 1000.0)))
+    return out
+
+
 def _first_match_value(lines: Column, pattern: str) -> Column:
     """Value group of the first line matching ``pattern`` whose value is non-empty."""
     values = F.transform(lines, lambda l: F.when(l.rlike(pattern),
