@@ -10,14 +10,12 @@ gradient_boosting.
 
 from __future__ import annotations
 
-import math
 import os
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DoubleType, IntegerType, StringType, StructField, StructType
 
 from panelforge.operators.aggregate import exact_medians, missing_profile
 from panelforge.plans.panel import PANEL_COLUMNS, build_panel
