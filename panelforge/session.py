@@ -28,6 +28,10 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
         "spark.ui.enabled": "false",
         "spark.ui.showConsoleProgress": "false",
         "spark.sql.execution.arrow.pyspark.enabled": "true",
+        # Streaming state (earliest review per business) lives on disk in RocksDB, not
+        # in executor memory, so it can grow with the number of businesses.
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     }
     conf.update(extra or {})
     for k, v in conf.items():
