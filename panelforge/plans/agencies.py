@@ -24,6 +24,7 @@ from panelforge.functions.text import (apply_substring_fixes, base_area_name, ci
                                        county_label, county_name_core, name_variants,
                                        normalize_text, slugify)
 from panelforge.functions.values import format_month_year, rate_per_1000, round_half_even
+from panelforge.operators.frames import sum_with_presence
 from panelforge.operators.matching import jaccard_pairs, tiered_match
 from panelforge.session import materialize, reuse
 from panelforge.sources.tables import Tables, table_path
@@ -256,9 +257,7 @@ def source_totals(police: DataFrame, sheriff: DataFrame) -> DataFrame:
     """(source, zipcode, year, month, total, has_value) per source, ZIP and month."""
     both = police.select(F.lit("police").alias("source"), "*") \
         .unionByName(sheriff.select(F.lit("sheriff").alias("source"), "*"))
-    return both.groupBy("source", "zipcode", "year", "month_no").agg(
-        F.coalesce(F.sum("crime_rate_per_1000"), F.lit(0.0)).alias("total"),
-        (F.count("crime_rate_per_1000") > 0).alias("has_value"))
+    return sum_with_presence(both, ["source", "zipcode", "year", "month_no"], "crime_rate_per_1000")
 
 
 def combined_rates(police: DataFrame, sheriff: DataFrame) -> DataFrame:
