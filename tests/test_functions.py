@@ -98,11 +98,13 @@ def test_html_zips(spark):
     body = ("<p>call 1-800-555-0100, code 85001-A</p><table>"
             "<tr><td><a>85001</a></td><td>Standard</td></tr>\n"
             "<tr><td>85002</td><td>p.o. box</td></tr><tr><td> 85003 </td><td>Unique</td></tr>"
+            "<tr><td>85005</td><td>85006</td><td> Standard </td></tr>"
             "</table><td>85004</td>")
     untyped = apply(spark, lambda c: F.array_sort(html_zips(c, False)), [body])[0]
     typed = apply(spark, lambda c: F.array_sort(html_zips(c, True)), [body])[0]
-    assert untyped == ["85001", "85002", "85003", "85004"]
-    assert typed == ["85001", "85002"]
+    assert untyped == ["85001", "85002", "85003", "85004", "85005", "85006"]
+    # 85003 is padded; 85006 lies between 85005 and the type cell that 85005 takes.
+    assert typed == ["85001", "85002", "85005"]
 
 
 def test_tiered_match_rules(spark):

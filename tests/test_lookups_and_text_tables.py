@@ -9,7 +9,7 @@ import pytest
 from conftest import assert_same_rows, data_dir, rows_of
 from panelforge.plans import income, lookups
 
-TYPED = re.compile(r">([0-9]{5})<(?=.*?>(?:Standard|Unique|P\.O\. Box)<)", re.I | re.S)
+TYPED = re.compile(r">([0-9]{5})<.*?>\s*(?:Standard|Unique|P\.O\. Box)\s*<", re.I | re.S)
 
 
 @pytest.mark.parametrize("folder", ["sf0.01", "sf0.1", "odd"])

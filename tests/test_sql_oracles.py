@@ -28,6 +28,7 @@ CASES = [
     ("home_values_monthly_long", home_values.home_values_monthly_long, home_values.HOME_VALUES_MONTHLY_LONG_SQL),
     ("home_values_annual_long", home_values.home_values_annual_long, home_values.HOME_VALUES_ANNUAL_LONG_SQL),
     ("home_values_annual_wide", home_values.home_values_annual_wide, home_values.HOME_VALUES_ANNUAL_WIDE_SQL),
+    ("html_zip_cells", lookups.html_zip_cells, responses.HTML_ZIP_CELLS_SQL),
     ("json_zip_codes", lookups.json_zip_codes, responses.JSON_ZIP_CODES_SQL),
     ("census_area_candidates", lookups.census_area_candidates, responses.CENSUS_AREA_CANDIDATES_SQL),
     ("census_population_values", lookups.census_population_values, responses.CENSUS_POPULATION_VALUES_SQL),
@@ -43,10 +44,3 @@ def test_query_matches_sql(spark, folder, name, query, sql):
     if not os.path.isdir(d):
         pytest.skip(f"no {folder} tables")
     assert_same_rows(rows_of(query(spark, d)), sql_rows(duck(d), sql))
-
-
-@pytest.mark.parametrize("folder", FOLDERS)
-def test_untyped_html_zips_match_sql(spark, folder):
-    d = data_dir(folder)
-    got = [r for r in rows_of(lookups.html_zip_cells(spark, d)) if r[0] == "untyped"]
-    assert_same_rows(got, sql_rows(duck(d), responses.HTML_ZIP_CELLS_UNTYPED_SQL))
