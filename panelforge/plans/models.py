@@ -183,6 +183,19 @@ class ModelStudy:
         self._fits[name] = res
         return res
 
+    def fit_all(self, names: list[str] = MODELS) -> None:
+        """Fit several models at once. The fits are independent Spark jobs over the same
+        stored matrix; submitting them from parallel threads lets the scheduler run their
+        stages side by side instead of leaving cores idle between one model's small jobs."""
+        from concurrent.futures import ThreadPoolExecutor
+        self.matrix()
+        todo = [n for n in names if n not in self._fits]
+        if len(todo) > 1:
+            with ThreadPoolExecutor(max_workers=len(todo)) as pool:
+                list(pool.map(self.fit, todo))
+        for n in todo:
+            self.fit(n)
+
     def predictions(self, name: str) -> DataFrame:
         """(zip, year, month, prediction) for the test rows."""
         f = self.fit(name)
@@ -197,6 +210,7 @@ class ModelStudy:
 
     def metrics(self) -> DataFrame:
         """(model, ordinal, mse, rmse, mae, r2) on the test rows, in training order."""
+        self.fit_all()
         labels = self.matrix().where(F.col("split") == "test").select("zip", "year", "month", "zhvi")
         preds = None
         for i, name in enumerate(MODELS, start=1):
@@ -205,6 +219,7 @@ class ModelStudy:
         return regression_metrics(preds.join(labels, ["zip", "year", "month"]))
 
     def linear_coefficients(self) -> DataFrame:
+        self.fit_all(LINEAR_MODELS)
         rows = []
         for name in LINEAR_MODELS:
             co = self.fit(name)["coefficients"]
@@ -213,6 +228,7 @@ class ModelStudy:
         return self.spark.createDataFrame(rows, "model string, feature string, coefficient double, rank int")
 
     def importances(self) -> DataFrame:
+        self.fit_all(TREE_MODELS)
         rows = []
         for name in TREE_MODELS:
             imp = self.fit(name)["importances"]
