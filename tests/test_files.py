@@ -6,7 +6,7 @@ import tempfile
 import pyarrow.parquet as pq
 from pyspark.sql import functions as F
 
-from conftest import assert_same_rows, data_dir, rows_of
+from support import assert_same_rows, data_dir, rows_of
 from panelforge.sources import reports as R
 from panelforge.sources.files import scan_csv, scan_jsonl, scan_yearly_files, write_csv
 from panelforge.sources.tables import Tables

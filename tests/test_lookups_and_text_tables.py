@@ -6,7 +6,7 @@ import re
 import pyarrow.parquet as pq
 import pytest
 
-from conftest import assert_same_rows, data_dir, rows_of
+from support import assert_same_rows, data_dir, rows_of
 from panelforge.plans import income, lookups
 
 TYPED = re.compile(r">([0-9]{5})<.*?>\s*(?:Standard|Unique|P\.O\. Box)\s*<", re.I | re.S)

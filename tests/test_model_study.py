@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import data_dir
+from support import data_dir
 from panelforge.plans.models import FEATURES, MODELS, ModelStudy
 from panelforge.session import new_work_dir
 from panelforge.plans.panel import build_panel

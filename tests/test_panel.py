@@ -2,7 +2,7 @@
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, norm_rows, rows_of
+from support import assert_same_rows, data_dir, norm_rows, rows_of
 from panelforge.plans import business, home_values, income, panel, rate_tables
 
 

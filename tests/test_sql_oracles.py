@@ -5,7 +5,7 @@ import os
 
 import pytest
 
-from conftest import assert_same_rows, data_dir, duck, rows_of, sql_rows
+from support import assert_same_rows, data_dir, duck, rows_of, sql_rows
 from panelforge.plans import agencies, business, home_values, income, lookups, rate_tables
 from panelforge.sources import responses
 
