@@ -408,7 +408,7 @@ def agency_job(spark, data_dir: str, **kw) -> AgencyJob:
                  lambda: AgencyJob.from_tables(Tables(spark, data_dir), **kw))
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- the same results in SQL
 # DuckDB statements over the input tables for the stages that SQL states directly.
 
 AREA_POPULATION_CHOICE_SQL = r"""

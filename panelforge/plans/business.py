@@ -90,7 +90,7 @@ def business_openings_study_years(spark: SparkSession, data_dir: str) -> DataFra
     return openings_in_period(_openings(spark, data_dir)).orderBy("postal_code", "year")
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- the same results in SQL
 # DuckDB statements over the input tables that state what the business tables hold.
 
 BUSINESS_VALID_ZIPS_SQL = r"""

@@ -79,7 +79,7 @@ def home_values_annual_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     return annual_wide(annual_long(_monthly(spark, data_dir)))
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- the same results in SQL
 # DuckDB statements over the input tables that state what the home value tables hold.
 
 HOME_VALUES_MONTHLY_LONG_SQL = r"""

@@ -139,7 +139,7 @@ def income_profile_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     return income_profile(_clean(spark, data_dir))
 
 
-# --------------------------------------------------------------------------- reference SQL
+# --------------------------------------------------------------------------- the same results in SQL
 # DuckDB statements over the input tables (registered as views under their names) that
 # state what the income tables hold; the tests compare the Spark jobs with them.
 
