@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelforge.functions.values import extract_zip, parse_review_time, strict_zip
@@ -32,13 +32,68 @@ def zip_extraction(businesses: DataFrame) -> DataFrame:
                              strict_zip(F.col("postal_code")).alias("zip_strict"))
 
 
+# Date text of the usual shape: 'YYYY-MM-DD HH:MM:SS', either separator in the date.
+WELL_FORMED_DATE = r"^[0-9]{4}[-/][0-9]{2}[-/][0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+
+
+def _digits(c: Column, pos: int, n: int) -> Column:
+    return F.substring(c, pos, n).cast("bigint")
+
+
+def date_text_key(c: Column) -> Column:
+    """A BIGINT that orders well-formed date texts exactly as their bytes do.
+
+    Mixed radix over the variable positions: four year digits, the separator ('-'
+    before '/'), two digits, the separator, then day, hour, minute and second digits.
+    """
+    slash4 = (F.substring(c, 5, 1) == "/").cast("bigint")
+    slash7 = (F.substring(c, 8, 1) == "/").cast("bigint")
+    k = _digits(c, 1, 4) * 2 + slash4
+    k = (k * 100 + _digits(c, 6, 2)) * 2 + slash7
+    for pos in (9, 12, 15, 18):
+        k = k * 100 + _digits(c, pos, 2)
+    return k
+
+
+def date_text_of_key(k: Column) -> Column:
+    """The date text a ``date_text_key`` value came from."""
+    parts = {}
+    for name in ("ss", "mi", "hh", "dd"):
+        parts[name] = F.lpad((k % 100).cast("string"), 2, "0")
+        k = F.floor(k / 100)
+    sep7 = F.when(k % 2 == 1, F.lit("/")).otherwise(F.lit("-"))
+    k = F.floor(k / 2)
+    mm = F.lpad((k % 100).cast("string"), 2, "0")
+    k = F.floor(k / 100)
+    sep4 = F.when(k % 2 == 1, F.lit("/")).otherwise(F.lit("-"))
+    yyyy = F.lpad(F.floor(k / 2).cast("string"), 4, "0")
+    return F.concat(yyyy, sep4, mm, sep7, parts["dd"], F.lit(" "), parts["hh"], F.lit(":"),
+                    parts["mi"], F.lit(":"), parts["ss"])
+
+
+def earliest_date_text(reviews: DataFrame) -> DataFrame:
+    """(business_id, d): the smallest date text of each business, in byte order.
+
+    Well-formed dates are compared through ``date_text_key``, a number, so Spark
+    aggregates them with hash tables and partial map-side minima; a business holding a
+    large share of all reviews then costs no more than any other. Only the rare other
+    texts (empty, garbage) take the text minimum, and the two candidates per business
+    are compared as text at the end.
+    """
+    ok = F.coalesce(F.col("date").rlike(WELL_FORMED_DATE), F.lit(False))
+    shaped = reviews.where(ok).groupBy("business_id").agg(F.min(date_text_key(F.col("date"))).alias("k")) \
+                    .select("business_id", date_text_of_key(F.col("k")).alias("d"))
+    other = reviews.where(~ok).groupBy("business_id").agg(F.min("date").alias("d"))
+    return shaped.unionByName(other).groupBy("business_id").agg(F.min("d").alias("d"))
+
+
 def first_reviews(reviews: DataFrame) -> DataFrame:
     """(business_id, first_review, year): the smallest date text per business, parsed.
 
     The minimum is taken as text (byte order), then parsed; a minimum that does not
     parse drops the business. Repeated rows cannot change a minimum.
     """
-    m = reviews.groupBy("business_id").agg(F.min("date").alias("d"))
+    m = earliest_date_text(reviews)
     ts = parse_review_time(F.col("d"))
     return m.select("business_id", ts.alias("first_review")).where(F.col("first_review").isNotNull()) \
             .withColumn("year", F.year("first_review").cast("int"))

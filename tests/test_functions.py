@@ -121,3 +121,18 @@ def test_tiered_match_rules(spark):
     # equal beats contained; lowest rank wins a tie; contained beats fuzzy; empty and other-state
     # labels never match; the preferred vintage wins even at a weaker tier.
     assert got == {1: ("E2", 1), 2: ("G", 2), 3: ("J", 3), 5: ("P23", 2)}
+
+
+def test_earliest_date_text_is_byte_order_minimum(spark):
+    from panelforge.plans.business import earliest_date_text
+    rows = [("a", "2019-05-01 10:00:00"), ("a", "2019/05/01 10:00:00"), ("a", "2019-05-01 09:59:59"),
+            ("b", "2019/01/01 00:00:00"), ("b", "2019-12-31 23:59:59"), ("c", ""), ("c", "2018-01-01 00:00:00"),
+            ("d", "garbage"), ("d", "2020-01-01 00:00:00"), ("e", "2019-5-1"), ("e", "2019-05-01 00:00:00"),
+            ("f", "0999-01-01 00:00:00"), ("f", "2001-01-01 00:00:00"), ("g", None), ("g", "2021/02/30 00:00:00")]
+    df = spark.createDataFrame(rows, "business_id string, date string")
+    got = {r["business_id"]: r["d"] for r in earliest_date_text(df).collect()}
+    want = {}
+    for b, d in rows:
+        if d is not None and (b not in want or d.encode() < want[b].encode()):
+            want[b] = d
+    assert got == want
