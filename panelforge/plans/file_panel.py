@@ -82,6 +82,45 @@ def home_values_from_file(df: DataFrame, years=YEARS) -> DataFrame:
     return out.groupBy("zip", "year", "month").agg(round_half_even(F.avg("zhvi"), 2).alias("ZHVI"))
 
 
+def source_totals_from_file(df: DataFrame, years=YEARS) -> DataFrame:
+    """(zip, year, month, total, has_value) of one source's rate file: the sum of its
+    numeric rates per ZIP and month (0.0 if none) and whether any was a number.
+    Months are grouped by their parsed year and month, not by their text."""
+    return Fr.sum_with_presence(rates_from_file(df, years), ["zip", "year", "month"], "crime_rate_per_1000")
+
+
+def combine_sources(a: DataFrame, b: DataFrame) -> DataFrame:
+    """Full outer join of two sources' totals: the rate is the sum with an absent side
+    as 0, rounded to 4 places, and null when neither side had a number."""
+    keys = ["zip", "year", "month"]
+    j = a.alias("a").join(b.alias("b"), keys, "full")
+    any_value = F.coalesce(F.col("a.has_value"), F.lit(False)) | F.coalesce(F.col("b.has_value"), F.lit(False))
+    total = F.coalesce(F.col("a.total"), F.lit(0.0)) + F.coalesce(F.col("b.total"), F.lit(0.0))
+    return j.select(*keys, F.when(any_value, round_half_even(total, 4)).alias("crime_rate_per_1000"))
+
+
+def combined_rates_from_files(spark: SparkSession, police_csv: str, sheriff_csv: str, years=YEARS) -> DataFrame:
+    """(month, zipcode, crime_rate_per_1000) from the two sources' rate files, sorted by
+    ZIP then time."""
+    def read(p):
+        return scan_csv(spark, p, null_text="\u0000")
+    c = combine_sources(source_totals_from_file(read(police_csv), years),
+                        source_totals_from_file(read(sheriff_csv), years))
+    return Fr.sort_panel(c, "zip", "year", "month").select(
+        format_month_year(F.col("year"), F.col("month")).alias("month"), F.col("zip").alias("zipcode"),
+        "crime_rate_per_1000")
+
+
+def combined_zip_month_rates_from_files(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Run the police and sheriff jobs on the input tables, then combine the rate files
+    they wrote."""
+    out = out_dir or new_work_dir(spark, "combined_from_files")
+    police, sheriff = os.path.join(out, "police"), os.path.join(out, "sheriff")
+    rate_tables.police_zip_month_rates(spark, data_dir, police)
+    rate_tables.sheriff_zip_month_rates(spark, data_dir, sheriff)
+    return combined_rates_from_files(spark, os.path.join(police, "csv"), os.path.join(sheriff, "csv"))
+
+
 def panel_from_files(spark: SparkSession, rates_csv: str, income_csv: str, openings_csv: str,
                      home_values_csv: str, years=YEARS) -> DataFrame:
     """The panel's published columns from the four files, sorted by ZIP then time."""

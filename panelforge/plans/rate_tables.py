@@ -147,7 +147,10 @@ def publish_zip_rates(job: AgencyJob, kind: str, out: str) -> DataFrame:
     _check_run(summary.first())
     write_table(resolution.where(F.col("reason").isNotNull()), os.path.join(out, "quarantine"))
     rates = job.zip_rates(kind).select("report_id", "month", "zipcode", "crime_rate_per_1000", "year", "month_no")
-    return write_table(rates, os.path.join(out, "rates"))
+    stored = write_table(rates, os.path.join(out, "rates"))
+    write_csv(stored.select("report_id", "month", "zipcode", "crime_rate_per_1000"), os.path.join(out, "csv"),
+              order_by=["zipcode", "year", "month_no", "report_id"], bom=True)
+    return stored
 
 
 def police_zip_month_rates(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:

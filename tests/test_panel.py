@@ -47,3 +47,22 @@ def test_panel_from_published_files_equals_table_panel(spark, folder):
     d = data_dir(folder)
     assert_same_rows(rows_of(file_panel.zip_month_panel_from_files(spark, d)),
                      rows_of(panel.zip_month_training_panel(spark, d)))
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_combined_rates_from_files_equal_table_version(spark, folder):
+    from panelforge.plans import file_panel
+    d = data_dir(folder)
+    assert_same_rows(rows_of(file_panel.combined_zip_month_rates_from_files(spark, d)),
+                     rows_of(rate_tables.combined_zip_month_rates(spark, d)))
+
+
+def test_combine_sources_keeps_missing_apart_from_zero(spark):
+    from panelforge.plans import file_panel
+    schema = "zip string, year int, month int, total double, has_value boolean"
+    a = spark.createDataFrame([("1", 2019, 1, 1.75, True), ("2", 2019, 1, 0.0, False), ("4", 2019, 1, 0.0, False)],
+                              schema)
+    b = spark.createDataFrame([("1", 2019, 1, 0.0, False), ("3", 2019, 1, 0.0, True), ("4", 2019, 1, 0.0, False)],
+                              schema)
+    got = {r["zip"]: r["crime_rate_per_1000"] for r in file_panel.combine_sources(a, b).collect()}
+    assert got == {"1": 1.75, "2": None, "3": 0.0, "4": None}
