@@ -39,20 +39,6 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     return b.getOrCreate()
 
 
-def checkpoint_root(spark: SparkSession) -> str:
-    """The shared folder the cluster names for checkpoints (``spark.checkpoint.dir``).
-
-    Streaming progress, state and intermediate tables live below it, so they survive
-    the loss of any executor. Raises if the session names none.
-    """
-    d = spark.conf.get("spark.checkpoint.dir", None)
-    if not d:
-        d = spark.sparkContext.getCheckpointDir()
-    if not d:
-        raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
-    return d
-
-
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """The session's checkpoint root; in local mode a fresh private folder is named
     when none is set. On a cluster an unset root is an error: local folders would not

@@ -59,3 +59,9 @@ def test_profiles_and_zip_sets(spark):
     assert per == {2018: 1, 2019: 1, None: 2}
     sets = {r["k"]: r["zips"] for r in Fr.union_zip_sets(Fr.union_all([df, df]), ["k"]).collect()}
     assert sets == {"a": ["1", "2"], "b": ["1"]}
+
+
+def test_preview_and_drop_missing(spark):
+    df = spark.createDataFrame([("b", 2), ("a", None), ("c", 1), ("a", 3)], "k string, v int")
+    assert [tuple(r) for r in Fr.preview(df, ["k", "v"], 2).collect()] == [("a", None), ("a", 3)]
+    assert sorted(tuple(r) for r in Fr.drop_missing(df, ["v"]).collect()) == [("a", 3), ("b", 2), ("c", 1)]
