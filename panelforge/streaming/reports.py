@@ -8,7 +8,8 @@ to its own folder (``batch=<id>``) by overwrite: a batch replayed after a failur
 replaces its own output instead of adding to it, so the tables never double count.
 
 Outputs below ``out``: ``counts`` (report_id, year, month, offences) and
-``quarantine`` (report_id, path, reason).
+``quarantine`` (report_id, path, reason). A report delivered again later replaces
+its earlier delivery when the tables are read (``read_ingested``).
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from panelforge.session import path_exists
 from panelforge.sources import reports as R
 
 REPORT_SCHEMA = ("report_id BIGINT, path STRING, kind STRING, state STRING, content BINARY, "
@@ -66,6 +68,18 @@ def start_report_ingest(spark: SparkSession, landing: str, out: str, checkpoint:
 
 
 def read_ingested(spark: SparkSession, out: str, name: str = "counts") -> DataFrame:
-    """The ingested table (``counts`` or ``quarantine``) without the batch column."""
-    df = spark.read.parquet(os.path.join(out, name))
-    return df.drop("batch")
+    """The ingested table (``counts`` or ``quarantine``) without the batch column.
+
+    Every delivered report lands in one of the two tables (or both, when its table
+    parses but it fails a check). A report delivered again later, as a corrected
+    export, replaces its earlier delivery: only rows of the last batch that saw the
+    report are kept, in both tables.
+    """
+    tables = {n: spark.read.parquet(os.path.join(out, n)) for n in ("counts", "quarantine")
+              if path_exists(spark, os.path.join(out, n))}
+    seen = None
+    for t in tables.values():
+        ids = t.select("report_id", "batch")
+        seen = ids if seen is None else seen.unionByName(ids)
+    latest = seen.groupBy("report_id").agg(F.max("batch").alias("batch"))
+    return tables[name].join(latest, ["report_id", "batch"]).drop("batch")

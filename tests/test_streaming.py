@@ -74,3 +74,27 @@ def test_report_ingest_counts_each_file_once(spark):
         [(1, 2018, m, m - 4) for m in range(5, 13)]
     quarantine = sorted(tuple(r) for r in read_ingested(spark, out, "quarantine").collect())
     assert quarantine == [(2, "reports/00/police/Birch PD.CSV", "no_header")]
+
+
+def test_report_delivered_again_replaces_its_earlier_delivery(spark):
+    work = tempfile.mkdtemp(prefix="panelforge-redeliver-")
+    landing, out, ckpt = (os.path.join(work, n) for n in ("landing", "out", "ckpt"))
+    months = ",".join(f'"{m}"' for m in ["January", "February", "March", "April", "May", "June", "July",
+                                         "August", "September", "October", "November", "December"])
+    # Made-up report exports for the test: a first export and a corrected one.
+    first = f'"Jurisdiction by Geography: Alder PD"\n"Year","Total",{months}\n"2019","5","2","3"\n'
+    fixed = f'"Jurisdiction by Geography: Alder PD"\n"Year","Total",{months}\n"2019","4","4"\n'
+    no_label = f'"Year","Total",{months}\n"2019","1","1"\n'
+    for content in (first, no_label):
+        spark.createDataFrame([(7, "reports/00/police/Alder PD.csv", "police", "00",
+                                bytearray(content.encode("latin-1")), None)], REPORT_SCHEMA) \
+             .coalesce(1).write.mode("append").parquet(landing)
+        run(start_report_ingest(spark, landing, out, ckpt, files_per_batch=1))
+    assert sorted(tuple(r) for r in read_ingested(spark, out).collect()) == [(7, 2019, 1, 1)]
+    assert [r["reason"] for r in read_ingested(spark, out, "quarantine").collect()] == ["no_label"]
+    spark.createDataFrame([(7, "reports/00/police/Alder PD.csv", "police", "00",
+                            bytearray(fixed.encode("latin-1")), None)], REPORT_SCHEMA) \
+         .coalesce(1).write.mode("append").parquet(landing)
+    run(start_report_ingest(spark, landing, out, ckpt, files_per_batch=1))
+    assert sorted(tuple(r) for r in read_ingested(spark, out).collect()) == [(7, 2019, 1, 4)]
+    assert read_ingested(spark, out, "quarantine").count() == 0
