@@ -39,22 +39,30 @@ def build_session(master: str = "local[*]", shuffle_partitions: int = 8, app: st
     return b.getOrCreate()
 
 
+_CHECKPOINT_SET: dict = {}
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
-    """The session's checkpoint root; in local mode a fresh private folder is named
-    when none is set. On a cluster an unset root is an error: local folders would not
+    """The session's checkpoint root (``spark.checkpoint.dir``, a static setting the
+    cluster names). In local mode without one, a fresh private folder is used for this
+    application. On a cluster an unset root is an error: local folders would not
     survive the loss of an executor.
     """
-    d = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    app = sc.applicationId
+    d = spark.conf.get("spark.checkpoint.dir", None) or _CHECKPOINT_SET.get(app)
     if d:
-        if not spark.sparkContext.getCheckpointDir():
-            spark.sparkContext.setCheckpointDir(d)
+        # DataFrame.checkpoint writes below the context's folder; keep it on this root.
+        if _CHECKPOINT_SET.get(app) != d:
+            sc.setCheckpointDir(d)
+            _CHECKPOINT_SET[app] = d
         return d
-    if not spark.sparkContext.master.startswith("local"):
+    if not sc.master.startswith("local"):
         raise RuntimeError("spark.checkpoint.dir is not set; name a shared folder for checkpoints")
     import tempfile
     d = tempfile.mkdtemp(prefix="panelforge-")
-    spark.conf.set("spark.checkpoint.dir", d)
-    spark.sparkContext.setCheckpointDir(d)
+    sc.setCheckpointDir(d)
+    _CHECKPOINT_SET[app] = d
     return d
 
 
@@ -115,9 +123,11 @@ def reuse(spark: SparkSession, kind: str, inputs: list[str], build):
 
     Jobs whose stages are stored as checkpoints are built once per session for the
     same unchanged inputs, so several published tables of one run share the stored
-    stages instead of recomputing them. Any change to the input files builds anew.
+    stages instead of recomputing them. Any change to the input files, or a new
+    checkpoint folder, builds anew.
     """
-    key = (spark.sparkContext.applicationId, kind, files_fingerprint(spark, inputs))
+    key = (spark.sparkContext.applicationId, ensure_checkpoint_dir(spark), kind,
+           files_fingerprint(spark, inputs))
     if key not in _REUSED:
         _REUSED[key] = build()
     return _REUSED[key]
