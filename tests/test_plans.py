@@ -38,3 +38,16 @@ def test_home_value_scan_reads_study_months_only(spark):
     formatted = df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
     schema = next(l for l in formatted.splitlines() if "ReadSchema" in l)
     assert "v_2018_01_31" in schema and "v_2017_12_31" not in schema and "v_2024_01_31" not in schema
+
+
+def test_report_parse_decodes_each_file_once(spark):
+    from panelforge.sources import reports as R
+    from panelforge.sources.tables import Tables
+    t = Tables(spark, data_dir("sf0.01"))
+    layout = R.with_parse_checks(R.report_layout(R.report_documents(t.agency_reports)))
+    df = R.report_month_cells(layout)
+    formatted = df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
+    # The decode of the file content sits in one projection; the optimizer must not copy
+    # it into later expressions or pushed-down filters.
+    body = formatted.split("\n\n", 1)[1]
+    assert body.count("StringDecode") == 1
