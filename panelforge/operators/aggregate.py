@@ -2,87 +2,60 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+import math
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# Values within the final interval are fetched to the driver only below this count.
-FETCH_LIMIT = 20000
 BUCKETS = 1024
 
 
-def exact_medians(df: DataFrame, cols: list[str], fetch_limit: int = FETCH_LIMIT,
-                  buckets: int = BUCKETS) -> dict[str, float | None]:
-    """Exact median (mean of the two middle values for an even count, nulls ignored)
-    of each column, without gathering a column into one task.
+def _bucket(value: Column, low: float, high: float, buckets: int) -> Column:
+    """Which of equal parts of [low, high] a value lies in; ``low`` and ``high`` never share one."""
+    unit = 2.0 if math.isinf(high - low) else 1.0
+    part = (value / unit - low / unit) / (high / unit - low / unit)
+    return F.least(F.floor(part * buckets), F.lit(buckets - 1))
+
+
+def values_at_ranks(df: DataFrame, ranks: list[tuple[str, int]], buckets: int = BUCKETS) -> list[float]:
+    """The value at each (column, rank), ranks counted from 0 in ascending order; nulls and
+    NaN have no rank.
 
-    Each pass counts the values of every column in ``buckets`` equal-width buckets of
-    its current interval (a small grouped aggregate) and narrows the interval to the
-    buckets that hold the two middle ranks. Once an interval holds at most
-    ``fetch_limit`` values they are fetched and the middle ones picked. Buckets are
-    monotone in the value, so the values of a bucket are exactly those between its
-    minimum and maximum.
+    Each pass counts the values of every interval in ``buckets`` parts and goes on with the
+    least and the greatest value of the part that holds the rank. These two never fall into
+    one part again, so each pass leaves fewer different values and one value remains at last,
+    however often values repeat. Only the counts reach the driver.
     """
-    long = df.select(F.explode(F.array(*[
-        F.struct(F.lit(c).alias("f"), F.col(c).cast("double").alias("v")) for c in cols])).alias("x")) \
-        .select("x.f", "x.v").where(F.col("v").isNotNull() & ~F.isnan("v"))
-    stats = {r["f"]: r for r in long.groupBy("f").agg(
-        F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).collect()}
-    result: dict[str, float | None] = {c: None for c in cols}
-    # state per column: interval [lo, hi], values below lo, and the two target ranks
-    state = {}
-    for c in cols:
-        if c not in stats or stats[c]["n"] == 0:
-            continue
-        n = stats[c]["n"]
-        state[c] = {"lo": stats[c]["lo"], "hi": stats[c]["hi"], "below": 0, "inside": n,
-                    "k1": (n - 1) // 2, "k2": n // 2}
-    while state:
-        done = [c for c, s in state.items() if s["lo"] == s["hi"]]
-        for c in done:
-            result[c] = state.pop(c)["lo"]
-        small = {c: s for c, s in state.items() if s["inside"] <= fetch_limit}
-        if small:
-            cond = None
-            for c, s in small.items():
-                t = (F.col("f") == c) & F.col("v").between(s["lo"], s["hi"])
-                cond = t if cond is None else cond | t
-            vals: dict[str, list[float]] = {c: [] for c in small}
-            for r in long.where(cond).collect():
-                vals[r["f"]].append(r["v"])
-            for c, s in small.items():
-                v = sorted(vals[c])
-                result[c] = (v[s["k1"] - s["below"]] + v[s["k2"] - s["below"]]) / 2.0
-                state.pop(c)
-        if not state:
-            break
-        bucket_expr = None
-        cond = None
-        for c, s in state.items():
-            width = (s["hi"] - s["lo"]) / buckets
-            b = F.least(F.floor((F.col("v") - F.lit(s["lo"])) / F.lit(width)), F.lit(buckets - 1))
-            t = (F.col("f") == c) & F.col("v").between(s["lo"], s["hi"])
-            bucket_expr = F.when(t, b) if bucket_expr is None else bucket_expr.when(t, b)
-            cond = t if cond is None else cond | t
-        counts = long.where(cond).withColumn("b", bucket_expr).groupBy("f", "b").agg(
-            F.count(F.lit(1)).alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).collect()
-        per: dict[str, list] = {}
-        for r in counts:
-            per.setdefault(r["f"], []).append(r)
-        for c, s in list(state.items()):
-            rows = sorted(per[c], key=lambda r: r["b"])
-            below = s["below"]
-            first = last = None
-            new_below = None
-            for r in rows:
-                if first is None and below + r["n"] > s["k1"]:
-                    first, new_below = r, below
-                if below + r["n"] > s["k2"]:
-                    last = r
+    spans = [(-math.inf, math.inf, rank) for _, rank in ranks]
+    while open_ := [i for i, (low, high, _) in enumerate(spans) if low < high]:
+        looked = []
+        for i in open_:
+            value, (low, high, _) = F.col(ranks[i][0]).cast("double"), spans[i]
+            part = F.lit(0).cast("long") if math.isinf(high) and math.isinf(low) else _bucket(value, low, high, buckets)
+            inside = value.isNotNull() & ~F.isnan(value) & value.between(low, high)
+            looked.append(F.when(inside, F.struct(F.lit(i).alias("i"), part.alias("part"), value.alias("v"))))
+        parts = (df.select(F.explode(F.array(*looked)).alias("x")).where("x is not null").groupBy("x.i", "x.part")
+                 .agg(F.count(F.lit(1)).alias("n"), F.min("x.v").alias("low"), F.max("x.v").alias("high")).collect())
+        for i in open_:
+            rank = spans[i][2]
+            for row in sorted((row for row in parts if row["i"] == i), key=lambda row: row["part"]):
+                if rank < row["n"]:
                     break
-                below += r["n"]
-            inside = sum(r["n"] for r in rows if first["b"] <= r["b"] <= last["b"])
-            state[c] = {**s, "lo": first["lo"], "hi": last["hi"], "below": new_below, "inside": inside}
-    return result
+                rank -= row["n"]
+            else:
+                raise IndexError(f"{ranks[i][0]} has no rank {ranks[i][1]}")
+            spans[i] = (row["low"], row["high"], rank)
+    return [low for low, _, _ in spans]
+
+
+def exact_medians(df: DataFrame, cols: list[str], buckets: int = BUCKETS) -> dict[str, float | None]:
+    """Exact median (mean of the two middle values for an even count, nulls and NaN ignored)
+    of each column, without gathering a column anywhere; null for a column without values."""
+    value = lambda c: F.col(c).cast("double")
+    counts = df.agg(*[F.count_if(value(c).isNotNull() & ~F.isnan(value(c))) for c in cols]).first()
+    known = [(c, n) for c, n in zip(cols, counts) if n]
+    middle = values_at_ranks(df, [(c, rank) for c, n in known for rank in ((n - 1) // 2, n // 2)], buckets)
+    return dict.fromkeys(cols) | {c: (low + high) / 2 for (c, _), low, high in zip(known, middle[::2], middle[1::2])}
 
 
 def missing_profile(df: DataFrame, stage: str) -> DataFrame:

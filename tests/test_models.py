@@ -1,10 +1,12 @@
 """Model pieces against NumPy and hand-computed values on synthetic rows."""
 
 import hashlib
+import time
 
 import numpy as np
 import pytest
 from pyspark.ml.feature import VectorAssembler
+from pyspark.sql import functions as F
 
 from panelforge.operators.aggregate import exact_medians
 from panelforge.plans.models import best_models, fit_linear_model, regression_metrics, split_column
@@ -92,10 +94,22 @@ def test_exact_median_narrowing_matches_numpy(spark):
     rng = np.random.default_rng(3)
     vals = np.round(rng.lognormal(10, 1, size=5001), 2)
     df = spark.createDataFrame([(float(v), float(-v)) for v in vals], "a double, b double")
-    got = exact_medians(df, ["a", "b"], fetch_limit=50, buckets=16)
+    got = exact_medians(df, ["a", "b"], buckets=16)
     assert got["a"] == np.median(vals) and got["b"] == np.median(-vals)
 
 
+def test_exact_median_between_two_heavy_values_ends(spark):
+    half = spark.range(20_002).select((F.col("id") % 2).cast("double").alias("v"), F.lit(None).cast("double").alias("none"))
+    started = time.monotonic()
+    assert exact_medians(half, ["v", "none"]) == {"v": 0.5, "none": None}
+    assert time.monotonic() - started < 60
+
+
+def test_exact_median_of_extreme_doubles(spark):
+    df = spark.createDataFrame([(-1.7e308,), (1.7e308,), (5e-324,), (float("nan"),), (None,)], "v double")
+    assert exact_medians(df, ["v"]) == {"v": 5e-324}
+
+
 def test_split_is_md5_threshold_and_partition_free(spark):
     keys = [(f"{z:05d}", y, m) for z in range(30) for y in (2018, 2019) for m in range(1, 13)]
     df = spark.createDataFrame(keys, "zip string, year int, month int")
