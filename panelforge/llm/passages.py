@@ -46,7 +46,7 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"low": np.concatenate(low).view(np.int64)})
 
 
-def repeated_passages(docs: DataFrame, least_words: int = 25) -> DataFrame:
+def repeated_passages(docs: DataFrame, least_words: int = 30) -> DataFrame:
     """Repeated passages to remove, one row each: doc_id, start and end (code points of the
     original text) and words.
 

@@ -92,6 +92,6 @@ def resample(docs: DataFrame, target: DataFrame, share: float, target_docs: int
     return drawn.where(F.col("draw") >= values_at_ranks(drawn, [("draw", count - size)])[0])
 
 
-def sample_documents(docs: DataFrame, labels: DataFrame, share: float = 0.8) -> DataFrame:
+def sample_documents(docs: DataFrame, labels: DataFrame, share: float = 0.85) -> DataFrame:
     """Sample the documents that read like those labelled good and not toxic."""
     return resample(docs, labels.where("quality = 1 and toxic = 0"), share)
