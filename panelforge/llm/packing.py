@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import os
+import re
 from bisect import bisect_left, insort
 from collections import Counter
 from collections.abc import Iterator
@@ -18,7 +19,10 @@ from pyspark.sql import types as T
 from panelforge.llm.support import numbered, stored
 
 #: Words whose ids a worker remembers; at this number it starts anew.
-KNOWN_WORDS = 600_000
+KNOWN_WORDS = 1_000_000
+#: Marks right after a letter or digit: there they have ids of their own. Letters from U+0130
+#: on are left out, as normalising may turn them into a letter and another mark.
+END_MARK = re.compile("[.,!?](?<=[0-9A-Za-zÀ-ÖØ-öø-į][.,!?])")
 #: A symbol that stands between words while many are encoded at once.
 MARK = "|"
 
@@ -26,46 +30,58 @@ MARK = "|"
 class WordIds(dict):
     """Word -> its token ids as little-endian unsigned 32-bit numbers, encoded when first met.
 
-    This is for vocabularies that split text at white space and drop it, so that a text's ids
-    are those of its words. ``by_word`` says whether that holds.
+    This is for vocabularies that split text at white space and before a mark that ends a
+    word, drop the space, and take A-Z for a-z. So a text's ids are those of its words, and
+    few different words need encoding. ``by_word`` says whether all that holds.
     """
 
     def __init__(self, path: str) -> None:
-        from tokenizers import Tokenizer
+        from tokenizers import Tokenizer, normalizers
 
         super().__init__()
-        self.tokenizer = Tokenizer.from_file(path)
+        self.tokenizer, self.unchanged = Tokenizer.from_file(path), Tokenizer.from_file(path)
+        self.unchanged.normalizer = normalizers.Sequence([])  # for lower-case ASCII, half the time
         one = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
         self.mark = one(MARK)
-        self.by_word = len(self.mark) == 1 and one(f"a {MARK} \nb") == one("a") + self.mark + one("b")
+        self.by_word = len(self.mark) == 1 and one(f"aB1?! {MARK} \nb") == one("ab1") + one("?!") + self.mark + one("b")
 
-    def text(self, text: str) -> bytes:
-        """The ids of a whole text."""
+    def texts(self, texts: list[str]) -> list[bytes]:
+        """The ids of each whole text."""
         if not self.by_word:
-            return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
-        return b"".join(map(self.__getitem__, split_words(text)))
+            return [self._encoded(text) for text in texts]
+        words = [split_words(text) for text in texts]
+        self._learn(set().union(*words))
+        return [b"".join(map(self.__getitem__, of_text)) for of_text in words]
 
-    def learn(self, words: set[str]) -> None:
+    def _learn(self, words: set[str]) -> None:
         """Encode new words together, which takes a third of the time of one by one."""
         if len(self) > KNOWN_WORDS:
             self.clear()
-        new = [word for word in words if word not in self and MARK not in word]
-        blocks = [new[i:i + 256] for i in range(0, len(new), 256)]
-        coded = self.tokenizer.encode_batch_fast([f" {MARK} ".join(block) for block in blocks], add_special_tokens=False)
-        for block, code in zip(blocks, coded):
-            ids = np.array(code.ids, "<u4")
-            ends = [-1, *np.flatnonzero(ids == self.mark[0]).tolist(), len(ids)]
-            raw = ids.tobytes()
-            self.update(zip(block, (raw[4 * a + 4:4 * b] for a, b in pairwise(ends))))
+        new = [word for word in words - self.keys() if MARK not in word]
+        for tokenizer, plain in ((self.unchanged, True), (self.tokenizer, False)):
+            some = [word for word in new if (word.isascii() and word == word.lower()) == plain]
+            blocks = [some[i:i + 128] for i in range(0, len(some), 128)]
+            coded = tokenizer.encode_batch_fast([f" {MARK} ".join(block) for block in blocks], add_special_tokens=False)
+            for block, code in zip(blocks, coded):
+                ids = np.array(code.ids, "<u4")
+                ends = [-1, *np.flatnonzero(ids == self.mark[0]).tolist(), len(ids)]
+                raw = ids.tobytes()
+                self.update(zip(block, (raw[4 * a + 4:4 * b] for a, b in pairwise(ends))))
+
+    def _encoded(self, text: str) -> bytes:
+        return np.array(self.tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
 
     def __missing__(self, word: str) -> bytes:
-        ids = self[word] = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+        ids = self[word] = self._encoded(word)
         return ids
 
 
 def split_words(text: str) -> list[str]:
-    """The text cut at those white-space characters that every vocabulary takes for such."""
-    return text.replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
+    """The text cut at those white-space characters that every vocabulary takes for such, and
+    before marks that end a word; A-Z become a-z, but not where a control string may be."""
+    if "<" not in text:
+        text = text.encode("utf-8", "surrogatepass").lower().decode("utf-8", "surrogatepass")
+    return END_MARK.sub(r" \g<0>", text).replace("\n", " ").replace("\t", " ").replace("\r", " ").split(" ")
 
 
 @cache
@@ -85,13 +101,11 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int = 1, capacity
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, end, step = _word_ids(tokenizer_path), np.array([end_id], "<u4").tobytes(), 4 * capacity
         for whole in batches:
-            for batch in (whole.slice(i, 512) for i in range(0, len(whole), 512)):
+            for batch in (whole.slice(i, 1024) for i in range(0, len(whole), 1024)):
                 texts = [text or "" for text in batch.column("text").to_pylist()]
-                if known.by_word:
-                    known.learn(set().union(*map(split_words, texts)))
                 rows = []
-                for doc, text in zip(batch.column("doc_id").to_pylist(), texts):
-                    ids = known.text(text) + end
+                for doc, ids in zip(batch.column("doc_id").to_pylist(), known.texts(texts)):
+                    ids += end
                     rows += [(doc, at // step, at // 4, len(cut) // 4, cut)
                              for at in range(0, len(ids), step) for cut in [ids[at:at + step]]]
                 yield pa.record_batch([pa.array(x, t) for x, t in zip(zip(*rows), kinds)], ["doc_id", "piece", "start", "length", "ids"])
