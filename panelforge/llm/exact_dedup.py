@@ -83,7 +83,8 @@ def find_copies(docs: DataFrame, digest: Callable[[Column], Column] = sha256) ->
     if arrivals.isEmpty():
         groups = spark.createDataFrame([], "digest string, group_size long, keep_id long, file string")
     else:
-        groups = tracked_groups(spark, f"{root}/groups")
+        # stored, so that the join shuffles both sides anew and Spark can split a large group
+        groups = stored(tracked_groups(spark, f"{root}/groups"), "text-groups")
     found = arrivals.select("doc_id", "digest").join(groups.drop("file"), "digest")
     clashes = stored(_clashes(texts, groups), "digest-clashes")
     if not clashes.isEmpty():

@@ -139,7 +139,7 @@ def link_fingerprints(fps: DataFrame, max_bits: int) -> DataFrame:
             if batch is not None:
                 new = np.stack([batch.column(i).to_numpy(zero_copy_only=False).view(np.uint64) for i in (0, 1)])
                 held = np.concatenate([held, new], axis=1)
-                if held.shape[1] < 1 << 19:
+                if held.shape[1] < 1 << 18:
                     continue
                 last = int(np.argmax(held[0] == held[0, -1]))  # the last variant may go on
                 ready, held = held[:, :last], held[:, last:]

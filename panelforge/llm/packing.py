@@ -18,8 +18,8 @@ from pyspark.sql import types as T
 
 from panelforge.llm.support import numbered, stored
 
-#: Words whose ids a worker remembers; at this number it starts anew.
-KNOWN_WORDS = 1_000_000
+#: Words whose ids a task remembers; at this number it starts anew.
+KNOWN_WORDS = 250_000
 #: Marks right after a letter or digit: there they have ids of their own. Letters from U+0130
 #: on are left out, as normalising may turn them into a letter and another mark.
 END_MARK = re.compile("[.,!?](?<=[0-9A-Za-zÀ-ÖØ-öø-į][.,!?])")
@@ -39,8 +39,9 @@ class WordIds(dict):
         from tokenizers import Tokenizer, normalizers
 
         super().__init__()
-        self.tokenizer, self.unchanged = Tokenizer.from_file(path), Tokenizer.from_file(path)
-        self.unchanged.normalizer = normalizers.Sequence([])  # for lower-case ASCII, half the time
+        self.tokenizer = Tokenizer.from_file(path)
+        # lower-case ASCII is normal as it is, and takes half the time without a normaliser
+        self.normalizers = {True: normalizers.Sequence([]), False: self.tokenizer.normalizer or normalizers.Sequence([])}
         one = lambda text: self.tokenizer.encode(text, add_special_tokens=False).ids
         self.mark = one(MARK)
         self.by_word = len(self.mark) == 1 and one(f"aB1?! {MARK} \nb") == one("ab1") + one("?!") + self.mark + one("b")
@@ -58,10 +59,11 @@ class WordIds(dict):
         if len(self) > KNOWN_WORDS:
             self.clear()
         new = [word for word in words - self.keys() if MARK not in word]
-        for tokenizer, plain in ((self.unchanged, True), (self.tokenizer, False)):
+        for plain in (True, False):
+            self.tokenizer.normalizer = self.normalizers[plain]
             some = [word for word in new if (word.isascii() and word == word.lower()) == plain]
             blocks = [some[i:i + 128] for i in range(0, len(some), 128)]
-            coded = tokenizer.encode_batch_fast([f" {MARK} ".join(block) for block in blocks], add_special_tokens=False)
+            coded = self.tokenizer.encode_batch_fast([f" {MARK} ".join(block) for block in blocks], add_special_tokens=False)
             for block, code in zip(blocks, coded):
                 ids = np.array(code.ids, "<u4")
                 ends = [-1, *np.flatnonzero(ids == self.mark[0]).tolist(), len(ids)]
@@ -86,7 +88,7 @@ def split_words(text: str) -> list[str]:
 
 @cache
 def _word_ids(path: str) -> WordIds:
-    """One table of words for each Python worker, kept from task to task."""
+    """One tokenizer for each Python worker, kept from task to task."""
     os.environ["TOKENIZERS_PARALLELISM"] = "false"
     return WordIds(path)
 
@@ -101,7 +103,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int = 1, capacity
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, end, step = _word_ids(tokenizer_path), np.array([end_id], "<u4").tobytes(), 4 * capacity
         for whole in batches:
-            for batch in (whole.slice(i, 1024) for i in range(0, len(whole), 1024)):
+            for batch in (whole.slice(i, 256) for i in range(0, len(whole), 256)):
                 texts = [text or "" for text in batch.column("text").to_pylist()]
                 rows = []
                 for doc, ids in zip(batch.column("doc_id").to_pylist(), known.texts(texts)):
@@ -109,6 +111,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int = 1, capacity
                     rows += [(doc, at // step, at // 4, len(cut) // 4, cut)
                              for at in range(0, len(ids), step) for cut in [ids[at:at + step]]]
                 yield pa.record_batch([pa.array(x, t) for x, t in zip(zip(*rows), kinds)], ["doc_id", "piece", "start", "length", "ids"])
+        known.clear()  # the worker goes on to other tasks, which need the memory
 
     kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
     return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(

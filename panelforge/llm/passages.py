@@ -68,7 +68,8 @@ def repeated_passages(docs: DataFrame, least_words: int = 30) -> DataFrame:
                                           ["doc_id", "place", "start", "end", "word", "words", "high", "low"])
 
     found = stored(texts.mapInArrow(each, UNITS), "repeated-units")
-    first = found.groupBy("high", "low").agg(F.min(F.struct("doc_id", "place")).alias("first"))
+    # stored, so that the join shuffles both sides anew and Spark can split a very common unit
+    first = stored(found.groupBy("high", "low").agg(F.min(F.struct("doc_id", "place")).alias("first")), "first-units")
     later = found.join(first, ["high", "low"]).where(F.struct("doc_id", "place") != F.col("first"))
     run = F.col("place") - F.dense_rank().over(Window.partitionBy("doc_id").orderBy("place"))
     return (later.withColumn("run", run).groupBy("doc_id", "run")
