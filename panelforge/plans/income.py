@@ -54,10 +54,9 @@ def income_file_rules(lines: DataFrame) -> DataFrame:
 
 
 def income_wide(clean: DataFrame, years: tuple[int, int] = YEARS) -> DataFrame:
-    """One row per ZIP with a study-year value, one DOUBLE column per study year."""
+    """One row per ZIP with any value, one DOUBLE column per study year."""
     ys = list(range(years[0], years[1] + 1))
-    w = (clean.where(F.col("year").between(*years))
-         .groupBy("zipcode").pivot("year", ys).agg(F.avg("median_income")))
+    w = (clean.groupBy("zipcode").pivot("year", ys).agg(F.avg("median_income")))
     return w.select("zipcode", *[F.col(str(y)).cast("double").alias(str(y)) for y in ys])
 
 

@@ -11,6 +11,7 @@ gradient_boosting.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.ml.feature import VectorAssembler
 from pyspark.ml.regression import GBTRegressor, LinearRegression, RandomForestRegressor
@@ -19,7 +20,7 @@ from pyspark.sql import functions as F
 
 from panelforge.operators.aggregate import exact_medians, missing_profile
 from panelforge.plans.panel import PANEL_COLUMNS, build_panel
-from panelforge.session import new_work_dir, reuse
+from panelforge.session import materialize, new_work_dir, reuse
 from panelforge.sources.tables import INPUT_TABLES, table_path
 from panelforge.sources.files import write_table
 
@@ -113,6 +114,7 @@ class ModelStudy:
         self.forest_depth, self.forest_bins = forest_depth, forest_bins
         self._matrix = None
         self._fits: dict[str, dict] = {}
+        self._metrics: DataFrame | None = None
 
     @classmethod
     def from_tables(cls, spark: SparkSession, data_dir: str, **kw) -> "ModelStudy":
@@ -198,10 +200,13 @@ class ModelStudy:
 
     def predictions(self, name: str) -> DataFrame:
         """(zip, year, month, prediction) for the test rows."""
+        return self._scored(name).select("zip", "year", "month", "prediction")
+
+    def _scored(self, name: str) -> DataFrame:
+        """The test rows with their labels and the model's prediction."""
         f = self.fit(name)
         out = f["model"].transform(self._test(f["scaled"]))
-        return out.select("zip", "year", "month",
-                          (F.col("prediction") + F.lit(f["shift"])).alias("prediction"))
+        return out.withColumn("prediction", F.col("prediction") + F.lit(f["shift"]))
 
     def coefficients(self, name: str) -> DataFrame:
         f = self.fit(name)
@@ -209,14 +214,14 @@ class ModelStudy:
         return self.spark.createDataFrame(rows, "feature string, coefficient double")
 
     def metrics(self) -> DataFrame:
-        """(model, ordinal, mse, rmse, mae, r2) on the test rows, in training order."""
-        self.fit_all()
-        labels = self.matrix().where(F.col("split") == "test").select("zip", "year", "month", "zhvi")
-        preds = None
-        for i, name in enumerate(MODELS, start=1):
-            p = self.predictions(name).select(F.lit(name).alias("model"), F.lit(i).alias("ordinal"), "*")
-            preds = p if preds is None else preds.unionByName(p)
-        return regression_metrics(preds.join(labels, ["zip", "year", "month"]))
+        """(model, ordinal, mse, rmse, mae, r2) on the test rows, in training order; scored
+        once and stored."""
+        if self._metrics is None:
+            self.fit_all()
+            scored = [self._scored(name).select(F.lit(name).alias("model"), F.lit(i).alias("ordinal"), "zhvi", "prediction")
+                      for i, name in enumerate(MODELS, start=1)]
+            self._metrics = materialize(regression_metrics(reduce(DataFrame.unionByName, scored)))
+        return self._metrics
 
     def linear_coefficients(self) -> DataFrame:
         self.fit_all(LINEAR_MODELS)

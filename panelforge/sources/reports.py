@@ -17,10 +17,11 @@ from pyspark.sql import functions as F
 from panelforge.functions.values import MONTH_NAMES, parse_integer
 
 # One CSV field: a double-quoted field (with "" escapes) or an unquoted run without commas.
-CSV_FIELD = r'(?:^|,)("(?:[^"]|"")*"|[^,"]*)'
+# The quoted part never gives back what it took, so long fields need no deep recursion.
+CSV_FIELD = r'(?:^|,)("(?:[^"]++|"")*+"|[^,"]*)'
 
-GEO_LABEL = r'(?i)^\s*"?\s*Jurisdiction by Geography\s*:(.*)$'
-PLAIN_LABEL = r'(?i)^\s*"?\s*Jurisdiction\s*:(.*)$'
+GEO_LABEL = r'(?is)^\s*"?\s*Jurisdiction by Geography\s*:(.*)$'
+PLAIN_LABEL = r'(?is)^\s*"?\s*Jurisdiction\s*:(.*)$'
 
 QUARANTINE_REASONS = ("no_label", "no_header", "no_year_column", "no_counts")
 
@@ -155,11 +156,12 @@ def report_layout(docs: DataFrame) -> DataFrame:
     Header: first line with 'Summary Month' (tier 1), else first with all twelve
     month names (tier 2), else first with the word 'year' (tier 3), case-insensitive.
     A lone 'Summary Date' line right below it is skipped; blank lines are ignored.
+    Of data rows that repeat a year, the first counts.
     Year column: 'Summary Month', else 'Year', else the first digit-free name
     containing 'year', else the first column whose values are all four-digit numbers.
     """
     lines = F.col("lines")
-    t1 = _position(lines, lambda l: l.rlike(r"(?i)\bsummary\s*month\b"))
+    t1 = _position(lines, lambda l: l.contains("Summary Month"))
     t2 = _position(lines, _all_months)
     t3 = _position(lines, lambda l: l.rlike(r"(?i)\byear\b"))
 
@@ -198,7 +200,10 @@ def report_layout(docs: DataFrame) -> DataFrame:
     )
     month_pos = F.array(*[F.array_position(n, m) for m in MONTH_NAMES])
     picked = settle(staged.select("*", pick.alias("year_pos"), month_pos.alias("month_pos")))
-    return picked.withColumn("year_column", F.get(n, F.col("year_pos") - 1))
+    row_years = F.transform(r, lambda row: _row_year(row, F.col("year_pos")))
+    first_of_year = F.filter(r, lambda row, i: F.coalesce(
+        F.array_position(row_years, _row_year(row, F.col("year_pos"))) == i + 1, F.lit(True)))
+    return settle(picked.withColumns({"rows": first_of_year, "year_column": F.get(n, F.col("year_pos") - 1)}))
 
 
 def _row_year(row: Column, year_pos: Column) -> Column:

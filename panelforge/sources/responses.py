@@ -13,15 +13,8 @@ from pyspark.sql import functions as F
 
 from panelforge.functions.values import parse_integer
 
-# Element text that is exactly five digits, optionally padded with whitespace.
-UNTYPED_ZIP = r">\s*([0-9]{5})\s*<"
-# Element text of exactly five digits paired with the first later element (in the same
-# body, case-insensitive, across line breaks) whose text names a ZIP type. Matches do
-# not overlap: a match runs to its type element and the next one starts after it, so
-# a ZIP lying between another ZIP and that type element is not taken.
-TYPED_ZIP = r"(?is)>([0-9]{5})<.*?>\s*(?:Standard|Unique|P\.O\. Box)\s*<"
-
-PLACES_SCHEMA = "struct<places: array<struct<`post code`: string>>>"
+ELEMENT_TEXT = r">([^<>]*)<"
+ZIP_TYPES = ("standard", "unique", "p.o. box")
 TABLE_SCHEMA = "array<array<string>>"
 
 
@@ -33,32 +26,46 @@ def latest_by_key(responses: DataFrame, keys: list[str]) -> DataFrame:
     return best.select(*keys, "r.*")
 
 
-def html_zips(body: Column, typed: bool) -> Column:
-    """Distinct ZIPs listed as element texts of an HTML page (see module constants)."""
-    pattern = TYPED_ZIP if typed else UNTYPED_ZIP
-    return F.array_distinct(F.regexp_extract_all(body, F.lit(pattern), 1))
+def untyped_zips(texts: Column) -> Column:
+    """Element texts of exactly five digits, white space around them aside."""
+    return F.filter(F.transform(texts, lambda t: F.regexp_replace(t, r"^\s+|\s+$", "")), lambda t: t.rlike("^[0-9]{5}$"))
+
+
+def typed_zips(texts: Column) -> Column:
+    """Element texts of exactly five digits that a ZIP type follows. Once such a text is met,
+    reading goes on to the next type, so other ZIPs before that type are not taken."""
+    def read(state: Column, text: Column) -> Column:
+        is_type = F.lower(F.regexp_replace(text, r"^\s+|\s+$", "")).isin(*ZIP_TYPES)
+        return (F.when(state["open"].isNull() & text.rlike("^[0-9]{5}$"), F.struct(state["zips"].alias("zips"), text.alias("open")))
+                .when(state["open"].isNotNull() & is_type,
+                      F.struct(F.array_append(state["zips"], state["open"]).alias("zips"), none.alias("open")))
+                .otherwise(state))
+
+    none = F.lit(None).cast("string")
+    start = F.struct(F.array().cast("array<string>").alias("zips"), none.alias("open"))
+    return F.aggregate(texts, start, read, lambda state: state["zips"])
 
 
 def html_zip_cells(responses: DataFrame) -> DataFrame:
     """(mode, slug, zip) from successful 'zip_page' responses, both modes."""
     pages = responses.where((F.col("kind") == "zip_page") & (F.col("status") == 200)) \
-                     .select(F.col("lookup_key").alias("slug"), "body")
+                     .select(F.col("lookup_key").alias("slug"), F.regexp_extract_all("body", F.lit(ELEMENT_TEXT), 1).alias("texts"))
     modes = F.array(
-        F.struct(F.lit("untyped").alias("mode"), html_zips(F.col("body"), False).alias("zips")),
-        F.struct(F.lit("typed").alias("mode"), html_zips(F.col("body"), True).alias("zips")))
+        F.struct(F.lit("untyped").alias("mode"), untyped_zips(F.col("texts")).alias("zips")),
+        F.struct(F.lit("typed").alias("mode"), typed_zips(F.col("texts")).alias("zips")))
     per_mode = pages.select("slug", F.explode(modes).alias("m"))
     return per_mode.select("m.mode", "slug", F.explode("m.zips").alias("zip")).distinct()
 
 
 def json_zip_codes(responses: DataFrame) -> DataFrame:
-    """(slug, zip): distinct non-empty 'post code' values of the 'places' list of
+    """(slug, zip): distinct non-empty 'post code' strings of the 'places' list of
     successful 'zip_json' responses. Bodies of any other shape give nothing."""
     ok = responses.where((F.col("kind") == "zip_json") & (F.col("status") == 200))
-    parsed = ok.select(F.col("lookup_key").alias("slug"),
-                       F.from_json("body", PLACES_SCHEMA, {"mode": "PERMISSIVE"}).alias("j"))
-    codes = parsed.select("slug", F.explode(F.col("j.places")).alias("p")) \
-                  .select("slug", F.col("p.`post code`").alias("zip"))
-    return codes.where(F.col("zip").isNotNull() & (F.col("zip") != "")).distinct()
+    places = F.try_variant_get(F.try_parse_json("body"), "$.places", "array<variant>")
+    codes = (ok.select(F.col("lookup_key").alias("slug"), F.explode(places).alias("place"))
+             .select("slug", F.try_variant_get("place", "$['post code']", "variant").alias("code")))
+    text = codes.where(F.schema_of_variant("code") == "STRING").select("slug", F.try_variant_get("code", "$", "string").alias("zip"))
+    return text.where("zip != ''").distinct()
 
 
 def _table_rows(body: Column) -> Column:

@@ -74,3 +74,17 @@ def test_non_csv_files_are_ignored(spark):
         "report_id bigint, path string, kind string, state string, content binary")
     assert [r[0] for r in R.report_documents(df).select("report_id").collect()] == [1]
     assert R.report_documents(df).select(F.size("lines")).first()[0] == 1
+
+
+def test_long_fields_odd_bytes_and_repeated_years(spark):
+    # Made-up report exports for the test.
+    files = [
+        f'"Jurisdiction: Elm\x85 PD"\n"Year","Total",{MONTH_HEADER}\n"2019","{"9" * 300_000}","1"\n"2019","1","5","6"\n"2020","1","2"\n',
+        f'"All Summary Months"\n"x"\n"Jurisdiction: Oak PD"\n"Year","Total",{MONTH_HEADER}\n"2019","1","3"\n',
+        f'"summary month"\n"Jurisdiction: Fir PD"\n"Year","Total",{MONTH_HEADER}\n"2019","1","4"\n',
+    ]
+    info, cells = parse(spark, files)
+    assert info[0] == ("Elm\x85 PD", 2, 2, "Year", None)
+    assert cells[0] == [(2019, 1, 1), (2020, 1, 2)]  # the first row of a year counts
+    assert info[1][1:3] == (1, 1)  # any line with 'Summary Month' is a header
+    assert info[2][1:3] == (2, 3) and cells[2] == [(2019, 1, 4)]
