@@ -16,7 +16,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelforge.llm.support import bitmap, bitmap_array, may_hold, stored
+from panelforge.llm.support import bitmap, bitmap_array, map_texts, may_hold, stored
 
 WORD = re.compile(r"[^\W_]+")
 #: Positions of a run of SPAN words that count. Any WINDOW words with two of them replaced
@@ -69,7 +69,7 @@ def _seeds(rows: DataFrame, id_column: str, known: np.ndarray | None = None) ->
                 yield pa.record_batch([pa.array([key] * len(at), pa.int64()), pa.array(at, pa.int32()), pa.array(hashes[mask, at].view(np.int64)),
                                        pa.array([row.tobytes() for row in around], pa.binary())], ["id", "at", "hash", "words"])
 
-    return rows.select(F.col(id_column).cast("long").alias("id"), "text").mapInArrow(each, SEEDS)
+    return map_texts(rows.select(F.col(id_column).cast("long").alias("id"), "text"), each, SEEDS)
 
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

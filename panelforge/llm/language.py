@@ -19,6 +19,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from panelforge.llm.support import map_texts
+
 #: Columns that n-grams are hashed to.
 FEATURES = 1 << 15
 NGRAMS = (2, 3, 4)
@@ -115,7 +117,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
                     best[rows], score[rows] = scores.argmax(axis=1), scores.max(axis=1).clip(0, 1)
                 yield pa.record_batch({"doc_id": batch.column("doc_id"), "lang_pred": pa.array(names[best], pa.string()), "score": score})
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(each, "doc_id long, lang_pred string, score double")
+    return map_texts(docs.select(F.col("doc_id").cast("long"), "text"), each, "doc_id long, lang_pred string, score double")
 
 
 def held_out(doc_id: Column) -> Column:

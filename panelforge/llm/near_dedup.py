@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from panelforge.llm.components import components
-from panelforge.llm.support import stored
+from panelforge.llm.support import map_texts, stored
 
 #: Left rotations that bring another block to the top, and the bits of that block.
 VIEWS = ((0, 22), (22, 21), (43, 21))
@@ -53,7 +53,7 @@ def fingerprints(docs: DataFrame, shingle_words: int) -> DataFrame:
             fps = [simhash(text.as_py() or b"", shingle_words) for text in batch.column("text")]
             yield pa.record_batch({"doc_id": batch.column("doc_id"), "fp": pa.array(fps, pa.int64())})
 
-    return docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(each, "doc_id long, fp long")
+    return map_texts(docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")), each, "doc_id long, fp long")
 
 
 def variants(fps: DataFrame) -> DataFrame:
@@ -134,17 +134,17 @@ def _link(rest: np.ndarray, turned: np.ndarray, max_bits: int) -> tuple[np.ndarr
 def link_fingerprints(fps: DataFrame, max_bits: int) -> DataFrame:
     """Links (a, b) that connect all fingerprints within ``max_bits`` bits of each other."""
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held = np.empty((2, 0), np.uint64)
+        parts = [np.empty((2, 0), np.uint64)]
         for batch in _and_end(batches):
             if batch is not None:
-                new = np.stack([batch.column(i).to_numpy(zero_copy_only=False).view(np.uint64) for i in (0, 1)])
-                held = np.concatenate([held, new], axis=1)
-                if held.shape[1] < 1 << 18:
+                parts.append(np.stack([batch.column(i).to_numpy(zero_copy_only=False).view(np.uint64) for i in (0, 1)]))
+                if sum(part.shape[1] for part in parts) < 1 << 18:
                     continue
+                held = np.concatenate(parts, axis=1)
                 last = int(np.argmax(held[0] == held[0, -1]))  # the last variant may go on
-                ready, held = held[:, :last], held[:, last:]
+                ready, parts = held[:, :last], [held[:, last:]]
             else:
-                ready, held = held, held[:, :0]
+                ready = np.concatenate(parts, axis=1)
             a, b = _link(ready[0], ready[1], max_bits)
             if len(a):
                 nodes, roots = _roots(a, b)

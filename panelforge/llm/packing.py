@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from panelforge.llm.support import numbered, stored
+from panelforge.llm.support import map_texts, numbered, stored
 
 #: Words whose ids a task remembers; at this number it starts anew.
 KNOWN_WORDS = 250_000
@@ -114,8 +114,7 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, end_id: int = 1, capacity
         known.clear()  # the worker goes on to other tasks, which need the memory
 
     kinds = (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.binary())
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(
-        each, "doc_id long, piece int, start long, length long, ids binary")
+    return map_texts(docs.select(F.col("doc_id").cast("long"), "text"), each, "doc_id long, piece int, start long, length long, ids binary")
 
 
 #: So many sequences filled alike: (sequences, {length: pieces of it in each}).

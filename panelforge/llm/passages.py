@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from panelforge.llm.support import bitmap, bitmap_array, may_hold, stored
+from panelforge.llm.support import bitmap, bitmap_array, map_texts, may_hold, stored
 
 #: A unit ends after a full stop, question or exclamation mark before white space, and with its line.
 UNIT_END = re.compile(r"(?<=[.!?])\s+|\n+")
@@ -54,7 +54,7 @@ def repeated_passages(docs: DataFrame, least_words: int = 30) -> DataFrame:
     document. Within a document, too, only the first occurrence stays.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
-    again = texts.select("text").mapInArrow(_digests, "low long").groupBy("low").count().where("count > 1")
+    again = map_texts(texts.select("text"), _digests, "low long").groupBy("low").count().where("count > 1")
     shared = docs.sparkSession.sparkContext.broadcast(bitmap_array(bitmap(again, F.col("low"), BITMAP_BITS), BITMAP_BITS))
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -67,7 +67,7 @@ def repeated_passages(docs: DataFrame, least_words: int = 30) -> DataFrame:
                     yield pa.record_batch([pa.array([doc] * int(kept.sum()), pa.int64()), *map(pa.array, columns)],
                                           ["doc_id", "place", "start", "end", "word", "words", "high", "low"])
 
-    found = stored(texts.mapInArrow(each, UNITS), "repeated-units")
+    found = stored(map_texts(texts, each, UNITS), "repeated-units")
     # stored, so that the join shuffles both sides anew and Spark can split a very common unit
     first = stored(found.groupBy("high", "low").agg(F.min(F.struct("doc_id", "place")).alias("first")), "first-units")
     later = found.join(first, ["high", "low"]).where(F.struct("doc_id", "place") != F.col("first"))

@@ -17,7 +17,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelforge.llm.support import stored
+from panelforge.llm.support import map_texts, stored
 from panelforge.operators.aggregate import values_at_ranks
 
 TOKEN = re.compile(r"\w+|[^\w\s]+")
@@ -45,7 +45,7 @@ def count_features(docs: DataFrame) -> tuple[np.ndarray, np.ndarray]:
         seen = np.flatnonzero(counts[0])
         yield pa.record_batch({"feature": pa.array(seen, pa.int32()), "n": counts[0, seen], "target": counts[1, seen]})
 
-    rows = (docs.select("text", "is_target").mapInArrow(each, "feature int, n long, target long")
+    rows = (map_texts(docs.select("text", "is_target"), each, "feature int, n long, target long")
             .groupBy("feature").agg(F.sum("n").alias("n"), F.sum("target").alias("target")).toArrow())
     out = np.zeros((2, FEATURES), np.int64)
     out[:, rows["feature"].to_numpy()] = rows["n"].to_numpy(), rows["target"].to_numpy()
@@ -83,7 +83,7 @@ def resample(docs: DataFrame, target: DataFrame, share: float, target_docs: int
     raw, wanted = count_features(marked)
     ratios = log_ratio(raw, wanted) if wanted.any() else np.zeros(FEATURES)
     uniform = (F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 52)) + 0.5) / F.lit(float(1 << 52))
-    drawn = stored(texts.mapInArrow(_weigh(ratios), "doc_id long, log_weight double")
+    drawn = stored(map_texts(texts, _weigh(ratios), "doc_id long, log_weight double")
                    .withColumn("draw", F.col("log_weight") - F.log(-F.log(uniform))), "importance-weights")
     count = drawn.count()
     size = round(share * count)

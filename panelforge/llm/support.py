@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 import numpy as np
 from pyspark.sql import Column, DataFrame, Window
@@ -12,6 +12,8 @@ from panelforge.session import new_work_dir
 
 #: Bits of a membership bitmap that Spark broadcasts: at most 2**18 rows of 64 bits.
 BITMAP_BITS = 1 << 24
+#: Rows that a Python worker gets at a time where they hold whole texts.
+TEXTS_PER_BATCH = 1000
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -22,6 +24,16 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def map_texts(texts: DataFrame, each: Callable, schema) -> DataFrame:
+    """``texts.mapInArrow(each, schema)`` with few rows in a batch, as texts may be long.
+
+    Spark reads that setting when the plan runs, so it stays lowered for the session."""
+    conf, name = texts.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(conf.get(name)) <= TEXTS_PER_BATCH:
+        conf.set(name, TEXTS_PER_BATCH)
+    return texts.mapInArrow(each, schema)
+
+
 def bitmap(keys: DataFrame, hashed: Column, bits: int = BITMAP_BITS) -> DataFrame:
     """Which values of a 64-bit hash occur, as rows (word, mask) of a bitmap of ``bits`` bits.
 
