@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Sequence
+import ctypes
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -13,7 +15,7 @@ from panelforge.session import new_work_dir
 #: Bits of a membership bitmap that Spark broadcasts: at most 2**18 rows of 64 bits.
 BITMAP_BITS = 1 << 24
 #: Rows that a Python worker gets at a time where they hold whole texts.
-TEXTS_PER_BATCH = 1000
+TEXTS_PER_BATCH = 256
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -31,7 +33,21 @@ def map_texts(texts: DataFrame, each: Callable, schema) -> DataFrame:
     conf, name = texts.sparkSession.conf, "spark.sql.execution.arrow.maxRecordsPerBatch"
     if not 0 < int(conf.get(name)) <= TEXTS_PER_BATCH:
         conf.set(name, TEXTS_PER_BATCH)
-    return texts.mapInArrow(each, schema)
+
+    def lean(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        yield from each(batches)
+        give_back_memory()
+
+    return texts.mapInArrow(lean, schema)
+
+
+def give_back_memory() -> None:
+    """Return freed memory to the system. A Python worker outlives its task, and what it keeps
+    for itself is missing in the next stages, the executor's JVM included."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)  # only glibc has it
+    if trim:
+        trim(0)
 
 
 def bitmap(keys: DataFrame, hashed: Column, bits: int = BITMAP_BITS) -> DataFrame:
