@@ -39,6 +39,8 @@ def track_texts(spark: SparkSession, arrivals: str, out: str, state: str) -> Non
     """
     session = spark.newSession()
     session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    # each partition has a store of its own, which would otherwise reserve 4 MB of disk at once
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     groups = (session.readStream.schema(ARRIVALS).parquet(arrivals)
               .groupBy("digest").agg(F.count(F.lit(1)).alias("group_size"), _best().alias("best")))
