@@ -1,7 +1,7 @@
 """Median household income per ZIP and year from yearly survey extract lines.
 
 Extract lines carry the file name, a geography id, an area name and the income
-estimate as text. The ZIP rule is decided per file (area name if the file has any,
+estimate as text. The ZIP rule is decided per file (area name if any names a ZIP area,
 else the geography id), which is a small per-file aggregate joined back by name.
 """
 
@@ -27,7 +27,7 @@ def _nonempty(c):
 def income_lines(extracts: DataFrame) -> DataFrame:
     """Every extract line with year, the file's ZIP rule, its ZIP and parsed value."""
     rule = extracts.groupBy("file_name").agg(
-        F.when(F.count("name") > 0, F.lit("name")).otherwise(F.lit("geo_id")).alias("rule"))
+        F.when(F.count_if(F.col("name").contains("ZCTA5")) > 0, F.lit("name")).otherwise(F.lit("geo_id")).alias("rule"))
     from_name = _nonempty(F.regexp_extract(F.col("name"), r"ZCTA5\s*([0-9]{5})", 1))
     from_geo = F.coalesce(_nonempty(F.regexp_extract(F.col("geo_id"), r"US([0-9]{5})", 1)),
                           F.regexp_substr(F.col("geo_id"), F.lit("[0-9]{5}")))
@@ -144,7 +144,7 @@ def income_profile_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
 
 INCOME_LINES_SQL = r"""
 WITH rule AS (
-  SELECT file_name, count(name) > 0 AS by_name FROM income_extracts GROUP BY file_name
+  SELECT file_name, count(*) FILTER (WHERE contains(name, 'ZCTA5')) > 0 AS by_name FROM income_extracts GROUP BY file_name
 ), parsed AS (
   SELECT e.file_name, e.line_no, r.by_name,
          TRY_CAST(regexp_extract(e.file_name, '20[0-9]{2}') AS INTEGER) AS year,

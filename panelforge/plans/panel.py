@@ -8,6 +8,8 @@ first, which gives the same rows with a twelfth of the join input.
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -44,8 +46,8 @@ def training_panel(rates: DataFrame, income_long: DataFrame, openings: DataFrame
                     "median_income", "crime_rate_per_1000", "business_count", "ZHVI", "year", "month")
 
 
-def build_panel(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The panel from the raw input tables, with helper columns year and month."""
+def panel_sources(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame, DataFrame, DataFrame]:
+    """The inputs of ``training_panel`` from the raw tables: rates, income, openings, home values."""
     t = Tables(spark, data_dir)
     job = agency_job(spark, data_dir)
     rates = combined_rates(job.zip_rates("police"), job.zip_rates("sheriff"))
@@ -57,8 +59,12 @@ def build_panel(spark: SparkSession, data_dir: str) -> DataFrame:
         pad_zip(F.col("zipcode")).alias("ZIP"), F.col("year").alias("Year"), F.col("median_income").alias("Income"))
     opened = business.openings_in_period(business.openings(business.first_reviews(t.reviews),
                                                            business.valid_zip_businesses(t.businesses)))
-    hv = home_values.monthly_long(t.home_values)
-    return training_panel(rates, inc, opened, hv)
+    return rates, inc, opened, home_values.monthly_long(t.home_values)
+
+
+def build_panel(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The panel from the raw input tables, with helper columns year and month."""
+    return training_panel(*panel_sources(spark, data_dir))
 
 
 def zip_month_training_panel(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,3 +83,35 @@ def panel_shape(panel: DataFrame) -> DataFrame:
 def panel_shape_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rows, columns and distinct ZIPs of the panel, per year and overall."""
     return panel_shape(build_panel(spark, data_dir))
+
+
+def source_coverage(rates: DataFrame, income_long: DataFrame, openings: DataFrame, home_monthly: DataFrame) -> DataFrame:
+    """Per ZIP and year that any source knows, what each of the four has for it.
+
+    Takes the inputs of ``training_panel``. Each source marks its months as bits of a number,
+    so one aggregate over all four, combined before the shuffle, tells how they overlap.
+    """
+    def marks(source: str, rows: DataFrame, zip_code: str, year: str, value: str, month: str | None = None) -> DataFrame:
+        number = F.col(value).cast("double")
+        bit = F.call_function("shiftleft", F.lit(1), F.col(month).cast("int") - 1) if month else F.lit(1)
+        return rows.select(F.lit(source).alias("source"), pad_zip(F.col(zip_code)).alias("zip"), F.col(year).cast("int").alias("year"),
+                           F.when(number.isNotNull() & ~F.isnan(number), bit).otherwise(0).alias("months"))
+
+    parts = [marks("rates", rates, "zipcode", "year", "crime_rate_per_1000", "month_no"),
+             marks("income", income_long, "ZIP", "Year", "Income"),
+             marks("openings", openings, "postal_code", "year", "business_count"),
+             marks("homes", home_monthly, "ZIP", "Year", "ZHVI", "Month")]
+    known = reduce(DataFrame.unionByName, parts).where("zip is not null and (source = 'rates' or months != 0)")
+    months = [F.coalesce(F.bit_or(F.when(F.col("source") == s, F.col("months"))), F.lit(0)).alias(s)
+              for s in ("rates", "income", "openings", "homes")]
+    seen = known.groupBy("zip", "year").agg(F.bool_or(F.col("source") == "rates").alias("in_panel"), *months)
+    annual = (F.col("income") > 0) & (F.col("openings") > 0)
+    return seen.select("zip", "year", "in_panel", F.bit_count("rates").alias("rate_months"),
+                       (F.col("income") > 0).alias("has_income"), (F.col("openings") > 0).alias("has_openings"),
+                       F.bit_count("homes").alias("home_value_months"),
+                       F.when(annual, F.bit_count(F.col("rates").bitwiseAND(F.col("homes")))).otherwise(0).alias("complete_months"))
+
+
+def panel_source_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which ZIPs and years the panel loses or leaves incomplete, and for want of which source."""
+    return source_coverage(*panel_sources(spark, data_dir))

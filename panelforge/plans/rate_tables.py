@@ -8,10 +8,12 @@ under the session's checkpoint root) and returned read back from storage.
 from __future__ import annotations
 
 import os
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from panelforge.functions.values import plain_decimal_text
 from panelforge.plans.agencies import AgencyJob, agency_job, combined_rates, source_totals
 from panelforge.session import new_work_dir
 from panelforge.sources.files import write_csv, write_table
@@ -185,3 +187,36 @@ def combined_zip_month_rates(spark: SparkSession, data_dir: str, out_dir: str |
     write_csv(c.select("month", "zipcode", "crime_rate_per_1000"), os.path.join(out, "csv"),
               order_by=["zipcode", "year", "month_no"], null_text="N/A")
     return c.orderBy("zipcode", "year", "month_no").select("month", "zipcode", "crime_rate_per_1000")
+
+
+RATE_FILE_COLUMNS = {"month": "Month", "zipcode": "Zipcode", "crime_rate_per_1000": "Crime rate per 1000"}
+
+
+def write_rate_files(rates: DataFrame, path: str) -> None:
+    """Write a rate table as CSV sorted by ZIP and time: three columns, N/A for a missing rate,
+    and a byte order mark and the header at the start of each file."""
+    text = F.coalesce(plain_decimal_text(F.col("crime_rate_per_1000")), F.lit("N/A"))
+    write_csv(rates.withColumn("crime_rate_per_1000", text).select(*RATE_FILE_COLUMNS, "year", "month_no")
+              .withColumnsRenamed(RATE_FILE_COLUMNS).select(*RATE_FILE_COLUMNS.values()),
+              path, order_by=["Zipcode", "year", "month_no"], bom=True)
+
+
+def rate_file_lines(spark: SparkSession, path: str) -> DataFrame:
+    """The data lines of published rate files, as text."""
+    header = ",".join(RATE_FILE_COLUMNS.values())
+    return (spark.read.option("lineSep", "\n").text(path)
+            .where(~F.col("value").isin(header, "\ufeff" + header)).select(F.col("value").alias("line")))
+
+
+def agency_rate_csv_export(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the police, sheriff and combined rates as CSV files for readers outside Spark,
+    and return what the files say: (file, line), one row per data line."""
+    job, out = _job(spark, data_dir), _out(spark, out_dir, "agency_rate_csv_export")
+    police, sheriff = job.zip_rates("police"), job.zip_rates("sheriff")
+    # adding 0.0 turns a sum of -0.0 into 0.0
+    combined = combined_rates(police, sheriff).withColumn("crime_rate_per_1000", F.col("crime_rate_per_1000") + F.lit(0.0))
+    tables = {"police": police, "sheriff": sheriff, "combined": combined}
+    for name, rates in tables.items():
+        write_rate_files(rates, os.path.join(out, name))
+    return reduce(DataFrame.unionByName, [rate_file_lines(spark, os.path.join(out, name)).select(F.lit(name).alias("file"), "line")
+                                          for name in tables])

@@ -30,12 +30,11 @@ REPORT_SCHEMA = ("report_id BIGINT, path STRING, kind STRING, state STRING, cont
 def parse_batch(batch: DataFrame, years: tuple[int, int]) -> tuple[DataFrame, DataFrame]:
     """(counts, quarantine) of one micro-batch of report rows.
 
-    Counts are those of every file whose table parses (the batch job's report month
-    counts); every file failing a check, label included, is listed with its first
-    failing reason.
+    A file that fails any check, the label's included, has no counts and is listed with
+    its first failing reason; every other file has counts.
     """
     layout = R.with_parse_checks(R.report_layout(R.report_documents(batch)), years=years)
-    counts = R.report_month_cells(layout, years)
+    counts = R.report_month_cells(layout.where(F.col("reason").isNull()), years)
     quarantine = layout.where(F.col("reason").isNotNull()).select("report_id", "path", "reason")
     return counts, quarantine
 
@@ -70,8 +69,7 @@ def start_report_ingest(spark: SparkSession, landing: str, out: str, checkpoint:
 def read_ingested(spark: SparkSession, out: str, name: str = "counts") -> DataFrame:
     """The ingested table (``counts`` or ``quarantine``) without the batch column.
 
-    Every delivered report lands in one of the two tables (or both, when its table
-    parses but it fails a check). A report delivered again later, as a corrected
+    Every delivered report lands in one of the two tables. A report delivered again later, as a corrected
     export, replaces its earlier delivery: only rows of the last batch that saw the
     report are kept, in both tables.
     """

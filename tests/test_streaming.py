@@ -90,7 +90,7 @@ def test_report_delivered_again_replaces_its_earlier_delivery(spark):
                                 bytearray(content.encode("latin-1")), None)], REPORT_SCHEMA) \
              .coalesce(1).write.mode("append").parquet(landing)
         run(start_report_ingest(spark, landing, out, ckpt, files_per_batch=1))
-    assert sorted(tuple(r) for r in read_ingested(spark, out).collect()) == [(7, 2019, 1, 1)]
+    assert read_ingested(spark, out).collect() == []
     assert [r["reason"] for r in read_ingested(spark, out, "quarantine").collect()] == ["no_label"]
     spark.createDataFrame([(7, "reports/00/police/Alder PD.csv", "police", "00",
                             bytearray(fixed.encode("latin-1")), None)], REPORT_SCHEMA) \
