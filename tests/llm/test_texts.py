@@ -73,3 +73,15 @@ def test_sample_prefers_the_target_and_has_its_size(spark):
     assert sum(doc % 2 for doc in got if doc < 200) > 0.95 * len(got)
     assert len(resampling.resample(docs, target.limit(0), 0.4).collect()) == len(got)
     assert resampling.resample(frame(spark, []), target, 0.4).collect() == []
+
+
+def test_sample_leaves_out_documents_with_telling_words(spark):
+    """Invented texts and labels: a few rude words in long texts mark the toxic ones."""
+    rnd = random.Random(9)
+    toxic = [i % 3 == 0 for i in range(600)]
+    texts = [f"{prose(rnd, 20)} {rnd.choice(['scoundrel', 'nitwit'])} {prose(rnd, 20)} nitwit" if bad else prose(rnd, 40) for bad in toxic]
+    labels = spark.createDataFrame([(i, 1, int(toxic[i])) for i in range(300)], "doc_id long, quality int, toxic int")
+    got = {row["doc_id"] for row in resampling.sample_documents(frame(spark, texts), labels).collect()}
+    assert len(got) == 400
+    assert sum(toxic[doc] for doc in got) < 0.15 * sum(toxic)
+    assert resampling.sample_documents(frame(spark, texts), labels.limit(0)).count() == 600
