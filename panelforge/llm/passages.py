@@ -46,12 +46,14 @@ def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.record_batch({"low": np.concatenate(low).view(np.int64)})
 
 
-def repeated_passages(docs: DataFrame, least_words: int = 30) -> DataFrame:
+def repeated_passages(docs: DataFrame, least_words: int = 15) -> DataFrame:
     """Repeated passages to remove, one row each: doc_id, start and end (code points of the
     original text) and words.
 
     ``docs`` has doc_id and text; null counts as empty. Rows that repeat a doc_id are one
-    document. Within a document, too, only the first occurrence stays.
+    document. Within a document, too, only the first occurrence stays. ``least_words`` counts
+    whole sentences and lines only. A passage that starts and stops inside sentences shares more
+    words than that, so the minimum is well below the length of passages to find.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     again = map_texts(texts.select("text"), _digests, "low long").groupBy("low").count().where("count > 1")

@@ -63,6 +63,15 @@ def test_repeated_passages_keep_the_first(spark):
     assert passages.repeated_passages(frame(spark, [])).collect() == []
 
 
+def test_repeated_passages_may_begin_and_end_inside_sentences(spark):
+    rnd = random.Random(7)
+    whole, line = f"{sentence(rnd, words=9)} {sentence(rnd, words=9)}", sentence(rnd, words=16)
+    passage = f"{sentence(rnd)} {whole} {sentence(rnd, words=20)[:-1]}"
+    texts = [f"{prose(rnd)} {own} {passage} {own} {prose(rnd)}\n{line}\n{prose(rnd)}" for own in ("one", "another")]
+    found = passages.repeated_passages(frame(spark, texts)).orderBy("start").collect()
+    assert [(row["doc_id"], texts[1][row["start"]:row["end"]]) for row in found] == [(1, whole), (1, line)]
+
+
 def test_sample_prefers_the_target_and_has_its_size(spark):
     rnd = random.Random(8)
     texts = [prose(rnd, lang="en" if i % 2 else "de") for i in range(200)] + ODD
