@@ -1,6 +1,6 @@
 """The corpus jobs: each applies one operator to whole input tables.
 
-``data_dir`` holds one Parquet dataset per table: documents, benchmark, labels, pages.
+``data_dir`` holds one Parquet dataset per table: documents, benchmark, labels, pages, embeddings.
 """
 
 from __future__ import annotations
@@ -8,8 +8,10 @@ from __future__ import annotations
 import os
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from panelforge.llm import decontamination, exact_dedup, language, near_dedup, packing, passages, resampling, sharding, warc
+from panelforge.llm import (bucket_sampling, clustering, decontamination, exact_dedup, language, near_dedup, packing, passages,
+                            resampling, scoring, sharding, warc)
 from panelforge.session import new_work_dir
 
 
@@ -67,3 +69,20 @@ def packed_documents(spark: SparkSession, data_dir: str) -> DataFrame:
 def document_shards(spark: SparkSession, data_dir: str) -> DataFrame:
     """The shard of each document, now and with one shard more."""
     return sharding.document_shards(table(spark, data_dir, "documents"))
+
+
+def vector_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cluster of each embedding among 40, with its distance to the centroid."""
+    return clustering.cluster_vectors(table(spark, data_dir, "embeddings"))
+
+
+def document_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How likely each document is under a byte model; a seventh of the documents is held out of it."""
+    held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 7 == 2, F.lit(False))
+    scored = scoring.score_documents(table(spark, data_dir, "documents"), ~held_out)
+    return scored.select("doc_id", held_out.alias("held_out"), "n_tokens", "n_known", "train_tokens", "base_score", "score")
+
+
+def benchmark_like_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The weight of each document by how much it reads like the benchmark, and a tenth drawn by it."""
+    return bucket_sampling.sample_like(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))

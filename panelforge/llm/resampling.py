@@ -21,7 +21,7 @@ from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from panelforge.llm.support import bitmap, map_texts, split_by_bitmap, stored
+from panelforge.llm.support import map_texts, stored
 from panelforge.operators.aggregate import values_at_ranks
 
 TOKEN = re.compile(r"\w+|[^\w\s]+")
@@ -32,6 +32,8 @@ LEAST_DEVIATIONS = 3
 #: Added to both counts of a feature, so that none is impossible. A small number, as words that
 #: target documents never use tell most.
 PRIOR = 0.1
+#: Target documents that the target model learns from, about: their ids go to every executor.
+LEARNED_DOCS = 500_000
 
 
 def feature_bits(docs: int) -> int:
@@ -108,16 +110,18 @@ def resample(docs: DataFrame, target: DataFrame, share: float, seed: int = 7) ->
     log_weight and draw (the weight with its noise).
 
     ``target`` has the doc_id of documents that read as wanted. The target model learns from
-    all of them, the raw model from all documents. A null text counts as empty and has weight 0. The noise follows from
-    doc_id and ``seed``, so rows that repeat a document are drawn together, and so are all rows
-    that tie for the last place. Without target documents every text has about equal odds.
+    these, or from about ``LEARNED_DOCS`` of them picked by hash where there are more; the raw
+    model learns from all documents. A null text counts as empty and has weight 0. The noise
+    follows from doc_id and ``seed``, so rows that repeat a document are drawn together, and so are
+    all rows that tie for the last place. Without target documents every text has about equal
+    odds. An empty table gives no rows, and other columns have no part.
     """
     texts = docs.select(F.col("doc_id").cast("long"), "text")
     chosen = target.select(F.col("doc_id").cast("long")).distinct()
-    # only texts that may be in the target are shuffled for the join
-    likely, other = split_by_bitmap(texts, F.xxhash64("doc_id"), bitmap(chosen, F.xxhash64("doc_id")))
-    marked = (likely.join(chosen.withColumn("is_target", F.lit(True)), "doc_id", "left")
-              .unionByName(other.withColumn("is_target", F.lit(False))))
+    kept_share = min(LEARNED_DOCS / max(chosen.count(), 1), 1.0)
+    learned = chosen.where(F.pmod(F.xxhash64("doc_id", F.lit("target")), F.lit(1 << 32)) < kept_share * (1 << 32))
+    marked = (texts.join(F.broadcast(learned.withColumn("is_target", F.lit(True))), "doc_id", "left")
+              .withColumn("is_target", F.coalesce("is_target", F.lit(False))))
     bits = feature_bits(docs.count())
     ratios = log_ratios(stored(count_features(marked, bits), "feature-counts"), bits)
     shared = docs.sparkSession.sparkContext.broadcast(ratios)
