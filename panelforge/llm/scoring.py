@@ -1,7 +1,7 @@
 """Score texts with a byte model learned from a corpus: context-tree weighting.
 
 The model predicts a byte bit by bit. Each bit has a Krichevsky-Trofimov estimate from every
-context length, from no byte before it to seven. The estimates are mixed by context-tree
+context length, from no byte before it to six. The estimates are mixed by context-tree
 weighting: at each context, how well its own counts code the training text is weighed against
 how well its longer contexts do. Adding up the code lengths of a text's bytes gives its
 probability.
@@ -29,8 +29,8 @@ from pyspark.sql import functions as F
 
 from panelforge.llm.support import give_back_memory, map_texts, stored
 
-#: Bytes of context; with the byte that follows they fill 64 bits.
-DEPTH = 7
+#: Bytes of context; with the byte that follows they take 56 of 64 bits.
+DEPTH = 6
 #: Questions about contexts, and about words, are spread over this many parts each.
 PARTS = 1024
 #: Text in a chunk, unless one document has more.
@@ -42,6 +42,8 @@ UNITS_PER_BIT = 1000
 LOWER = bytes(c + 32 if 65 <= c <= 90 else c for c in range(256))
 END = b"\n"
 BYTE = np.uint64(8)
+#: Marks a taken place in a hash table; contexts leave the highest byte free.
+TAKEN = np.uint64(1 << 63)
 
 
 # ---- contexts and words of texts
@@ -83,7 +85,7 @@ def unpacked(data: bytes, kind: type) -> np.ndarray:
 
 def part_slices(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
     """The places of sorted keys by part: contexts with the same last two bytes share one."""
-    part = (keys >> np.uint64(48)) * np.uint64(40503) % np.uint64(PARTS)
+    part = (keys >> np.uint64(8 * (DEPTH - 1))) * np.uint64(40503) % np.uint64(PARTS)
     order = np.argsort(part, kind="stable")
     starts = np.flatnonzero(np.diff(part[order].astype(np.int64), prepend=-1))
     for at, places in zip(starts, np.split(order, starts[1:])):
@@ -170,6 +172,34 @@ def chunked(docs: DataFrame) -> DataFrame:
     return map_texts(docs, each, "chunk long, part int, items binary, counts binary, doc_ids array<long>, texts binary")
 
 
+class CodeLengths:
+    """Finds the code lengths of contexts by hashing, which takes a tenth of the time of a search in
+    sorted ones."""
+
+    def __init__(self, keys: np.ndarray, lengths: np.ndarray):
+        self.bits = max(len(keys), 1).bit_length() + 1  # at most half full
+        self.keys, self.lengths = np.zeros(1 << self.bits, np.uint64), np.zeros(1 << self.bits, np.int32)
+        at, keys = self._places(keys), keys | TAKEN
+        while len(keys):  # a key whose place is taken tries the next one
+            free = self.keys[at] == 0
+            self.keys[at[free]] = keys[free]
+            placed = self.keys[at] == keys
+            self.lengths[at[placed]] = lengths[placed]
+            keys, lengths, at = keys[~placed], lengths[~placed], (at[~placed] + 1) & (len(self.keys) - 1)
+
+    def _places(self, keys: np.ndarray) -> np.ndarray:
+        return (keys * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(64 - self.bits)).astype(np.int64)
+
+    def total(self, keys: np.ndarray) -> int:
+        """The sum over ``keys``, all of which must be known."""
+        at, keys, total = self._places(keys), keys | TAKEN, 0
+        while len(keys):
+            found = self.keys[at] == keys
+            total += int(self.lengths[at[found]].sum(dtype=np.int64))
+            keys, at = keys[~found], (at[~found] + 1) & (len(self.keys) - 1)
+        return total
+
+
 # ---- the tree
 
 def _log_gamma(x: np.ndarray) -> np.ndarray:
@@ -181,9 +211,19 @@ def _log_gamma(x: np.ndarray) -> np.ndarray:
     return (y - 0.5) * np.log(y) - y + 0.5 * np.log(2 * np.pi) + 1 / (12 * y) - 1 / (360 * y ** 3) + 1 / (1260 * y ** 5) - np.log(steps)
 
 
+#: The logarithms for small counts, which nearly all contexts have.
+SMALL = 1 << 12
+LOG_HALVES, LOG_WHOLES = (_log_gamma(np.arange(SMALL) + start) for start in (0.5, 1.0))
+
+
 def log_block(zeros: np.ndarray, ones: np.ndarray) -> np.ndarray:
     """Log of the Krichevsky-Trofimov probability of any order of so many zeros and ones."""
-    return _log_gamma(zeros + 0.5) + _log_gamma(ones + 0.5) - np.log(np.pi) - _log_gamma(zeros + ones + 1.0)
+    total = zeros + ones
+    small = np.minimum(total, SMALL - 1)
+    result = LOG_HALVES[np.minimum(zeros, small)] + LOG_HALVES[np.minimum(ones, small)] - LOG_WHOLES[small]
+    large = np.flatnonzero(total >= SMALL)
+    result[large] = _log_gamma(zeros[large] + 0.5) + _log_gamma(ones[large] + 0.5) - _log_gamma(total[large] + 1.0)
+    return result - np.log(np.pi)
 
 
 class Tree:
@@ -193,7 +233,7 @@ class Tree:
     """
 
     def __init__(self, keys: np.ndarray, counts: np.ndarray, depth: int, top: int):
-        self.levels = [(keys, counts.astype(np.float64))]
+        self.levels = [(keys, counts)]
         self.up = []
         for level in range(depth, top - 1, -1):
             keys, counts = self.levels[-1]
@@ -201,7 +241,7 @@ class Tree:
             shorter = keys >> np.uint64(16) << BYTE | keys & np.uint64(255) if level else np.zeros_like(keys)
             above, up = np.unique(shorter, return_inverse=True)
             self.up.append(up)
-            self.levels.append((above, np.bincount(up, counts, len(above))))
+            self.levels.append((above, np.bincount(up, counts, len(above)).astype(np.int64)))
         self.above = self.levels.pop()
 
     def weigh(self, bit: int, longer: np.ndarray | None = None) -> tuple[list[tuple[np.ndarray, np.ndarray]], np.ndarray]:
@@ -322,7 +362,7 @@ def top_levels(merged: DataFrame) -> TopLevels:
 def code_lengths(keys: np.ndarray, counts: np.ndarray, top: TopLevels) -> np.ndarray:
     """The code length of each context's next byte, for all contexts of a part."""
     tree = Tree(keys, counts, DEPTH, 2)
-    pair = np.searchsorted(top.keys, keys >> np.uint64(56) << BYTE | keys & np.uint64(255))
+    pair = np.searchsorted(top.keys, keys >> np.uint64(8 * DEPTH) << BYTE | keys & np.uint64(255))
     bits = np.zeros(len(keys))
     for bit in range(8):
         bits -= np.log2(top.shift[bit][pair] + top.scale[bit][pair] * tree.mix(tree.weigh(bit)[0]))
@@ -358,11 +398,11 @@ def answered(asked: DataFrame, merged: DataFrame, top: TopLevels) -> DataFrame:
 def _scored(total: int, seen: int):
     """Scores the texts of a chunk with the answers to its questions."""
     def each(texts: pa.Table, answers: pa.Table) -> pa.Table:
-        docs = [(doc, text.split()) for ids, block in zip(texts["doc_ids"].to_pylist(), texts["texts"].to_pylist())
-                for doc, text in zip(ids, zlib.decompress(block).split(END))]
+        docs = [doc for ids in texts["doc_ids"].to_pylist() for doc in ids]
+        lines = [line for block in texts["texts"].to_pylist() for line in zlib.decompress(block).split(END)]
         asked = Questions()
-        for _, words in docs:
-            asked.add(words, False)
+        for line in lines:
+            asked.add(line.split(), False)
         answer = dict(zip(answers["part"].to_pylist(), answers["answer"].to_pylist()))
         keys, _ = asked.contexts()
         lengths = np.zeros(len(keys), np.int32)
@@ -371,12 +411,14 @@ def _scored(total: int, seen: int):
         known: dict[bytes, int] = {}
         for part, words in word_parts(asked.words).items():
             known.update(zip(words, unpacked(answer[part], np.int64).tolist()))
+        codes = CodeLengths(keys, lengths)
+        del asked, keys, lengths, answer
         rows = []
-        for doc, words in docs:
-            counts = np.array([known[word] for word in words] + [known[END]])
-            units = lengths[np.searchsorted(keys, np.sort(contexts(words)))].sum(dtype=np.int64)
-            rows.append((doc, len(counts), int((counts > 0).sum()), total, float(np.log10((counts + 1) / (total + seen + 1)).sum()),
-                         -float(units) / UNITS_PER_BIT * math.log10(2)))
+        for doc, line in zip(docs, lines):
+            words = line.split()
+            counts = np.array([*map(known.__getitem__, words), known[END]])
+            bits = codes.total(contexts(words)) / UNITS_PER_BIT
+            rows.append((doc, len(counts), int((counts > 0).sum()), total, float(np.log10((counts + 1) / (total + seen + 1)).sum()), -bits * math.log10(2)))
         give_back_memory()
         kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64())
         return pa.table([pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)],

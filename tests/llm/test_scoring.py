@@ -53,7 +53,7 @@ def plain_scores(texts, learned):
 
 def test_scores_equal_the_written_out_recursion(spark, monkeypatch):
     rnd = random.Random(2)
-    texts = [prose(rnd, 2) for _ in range(12)] + [None, "", "a", "Émile \t zzz\x00q", "the the the\nthe"]
+    texts = [prose(rnd, 2) for _ in range(12)] + [None, "", "a", "Émile \t zzz\x00q", "the the the\nthe", "\x00\x00\x00b"]
     learned = [i % 3 != 0 for i in range(len(texts))]
     docs = frame(spark, texts).repartition(3)
     got = {row["doc_id"]: row for row in scoring.score_documents(docs, F.col("doc_id") % 3 != 0).collect()}
