@@ -69,7 +69,7 @@ def parse_review_time(c: Column) -> Column:
     """'YYYY-MM-DD HH:MM:SS' or 'YYYY/MM/DD HH:MM:SS' with a valid calendar date, else null."""
     dash = F.try_to_timestamp(c, F.lit("yyyy-MM-dd HH:mm:ss"))
     slash = F.try_to_timestamp(c, F.lit("yyyy/MM/dd HH:mm:ss"))
-    ok = c.rlike(r"^[0-9]{4}([-/])[0-9]{2}\1[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$")
+    ok = c.rlike(r"^[0-9]{4}([-/])[0-9]{2}\1[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z")
     return F.when(ok, F.coalesce(dash, slash).cast("timestamp_ntz"))
 
 

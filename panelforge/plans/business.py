@@ -33,7 +33,7 @@ def zip_extraction(businesses: DataFrame) -> DataFrame:
 
 
 # Date text of the usual shape: 'YYYY-MM-DD HH:MM:SS', either separator in the date.
-WELL_FORMED_DATE = r"^[0-9]{4}[-/][0-9]{2}[-/][0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+WELL_FORMED_DATE = r"^[0-9]{4}[-/][0-9]{2}[-/][0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def _digits(c: Column, pos: int, n: int) -> Column:

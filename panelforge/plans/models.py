@@ -35,7 +35,12 @@ TREE_MODELS = ["random_forest", "gradient_boosting"]
 
 def labelled_features(panel: DataFrame) -> DataFrame:
     """Panel rows with a home value, as numbers (missing features still null)."""
-    return panel.where(F.col("ZHVI").isNotNull()).select(
+    return panel_features(panel).where("zhvi is not null")
+
+
+def panel_features(panel: DataFrame) -> DataFrame:
+    """Panel rows as numbers (missing values still null)."""
+    return panel.select(
         "zip", F.col("year").cast("int"), F.col("month").cast("int"),
         F.col("zip").try_cast("double").alias("zip_num"),
         F.col("median_income").cast("double").alias("income"),
@@ -103,6 +108,42 @@ def fit_linear_model(train: DataFrame, kind: str, label: str = "zhvi", features:
     return lr.fit(train)
 
 
+def assembled(rows: DataFrame, scaled: bool) -> DataFrame:
+    """Prepared rows with their features, or their standardised features, as one vector."""
+    cols = [f"z_{f}" for f in FEATURES] if scaled else [MATRIX[f] for f in FEATURES]
+    return VectorAssembler(inputCols=cols, outputCol="features").transform(rows)
+
+
+def fit_model(name: str, train: DataFrame, seed: int = 42, alpha: float = 1.0, forest_depth: int = 12, forest_bins: int = 128) -> dict:
+    """Fit one of ``MODELS`` on prepared rows; returns {'model', 'coefficients' or 'importances', 'shift'}."""
+    scaled = name in LINEAR_MODELS
+    train = assembled(train, scaled)
+    if scaled:
+        m = fit_linear_model(train, name, alpha=alpha)
+        return {"model": m, "shift": 0.0, "scaled": True,
+                "coefficients": dict(zip(FEATURES, [float(v) for v in m.coefficients])), "intercept": float(m.intercept)}
+    shift = 0.0
+    if name == "random_forest":
+        m = RandomForestRegressor(labelCol="zhvi", featuresCol="features", numTrees=100, featureSubsetStrategy="all",
+                                  maxDepth=forest_depth, maxBins=forest_bins, seed=seed, subsamplingRate=1.0,
+                                  cacheNodeIds=True, checkpointInterval=10, maxMemoryInMB=512).fit(train)
+    elif name == "gradient_boosting":
+        shift = train.agg(F.avg("zhvi")).first()[0]
+        # Boost the residual around the train mean; MLlib's squared-error gradient is
+        # twice the residual, so half the step size gives a learning rate of 0.1.
+        m = GBTRegressor(labelCol="resid", featuresCol="features", maxIter=100, maxDepth=5, stepSize=0.05, seed=seed,
+                         lossType="squared", maxBins=128).fit(train.withColumn("resid", F.col("zhvi") - F.lit(shift)))
+    else:
+        raise ValueError(name)
+    return {"model": m, "shift": shift, "scaled": False,
+            "importances": dict(zip(FEATURES, [float(v) for v in m.featureImportances.toArray()]))}
+
+
+def predicted(fit: dict, rows: DataFrame) -> DataFrame:
+    """Prepared rows with the model's prediction."""
+    return fit["model"].transform(assembled(rows, fit["scaled"])).withColumn("prediction", F.col("prediction") + F.lit(fit["shift"]))
+
+
 class ModelStudy:
     """Feature matrix, split, scaling and the five fitted models of one panel."""
 
@@ -141,49 +182,16 @@ class ModelStudy:
     def standardized(self) -> DataFrame:
         return self.matrix().select("zip", "year", "month", "split", *[f"z_{f}" for f in FEATURES])
 
-    def _train(self, scaled: bool) -> DataFrame:
-        cols = [f"z_{f}" for f in FEATURES] if scaled else [MATRIX[f] for f in FEATURES]
-        va = VectorAssembler(inputCols=cols, outputCol="features")
-        return va.transform(self.matrix().where(F.col("split") == "train"))
-
-    def _test(self, scaled: bool) -> DataFrame:
-        cols = [f"z_{f}" for f in FEATURES] if scaled else [MATRIX[f] for f in FEATURES]
-        va = VectorAssembler(inputCols=cols, outputCol="features")
-        return va.transform(self.matrix().where(F.col("split") == "test"))
+    def test_rows(self) -> DataFrame:
+        return self.matrix().where(F.col("split") == "test")
 
     # ------------------------------------------------------------------ fits
     def fit(self, name: str) -> dict:
         """Fit one model; returns {'model', 'coefficients' or 'importances', 'shift'}."""
-        if name in self._fits:
-            return self._fits[name]
-        if name in LINEAR_MODELS:
-            m = fit_linear_model(self._train(True), name, alpha=self.alpha)
-            res = {"model": m, "shift": 0.0, "scaled": True,
-                   "coefficients": dict(zip(FEATURES, [float(v) for v in m.coefficients])),
-                   "intercept": float(m.intercept)}
-        elif name == "random_forest":
-            train = self._train(False)
-            rf = RandomForestRegressor(labelCol="zhvi", featuresCol="features", numTrees=100,
-                                       featureSubsetStrategy="all", maxDepth=self.forest_depth,
-                                       maxBins=self.forest_bins, seed=self.seed, subsamplingRate=1.0,
-                                       cacheNodeIds=True, checkpointInterval=10, maxMemoryInMB=512)
-            m = rf.fit(train)
-            res = {"model": m, "shift": 0.0, "scaled": False,
-                   "importances": dict(zip(FEATURES, [float(v) for v in m.featureImportances.toArray()]))}
-        elif name == "gradient_boosting":
-            train = self._train(False)
-            mean = train.agg(F.avg("zhvi")).first()[0]
-            # Boost the residual around the train mean; MLlib's squared-error gradient is
-            # twice the residual, so half the step size gives a learning rate of 0.1.
-            gbt = GBTRegressor(labelCol="resid", featuresCol="features", maxIter=100, maxDepth=5,
-                               stepSize=0.05, seed=self.seed, lossType="squared", maxBins=128)
-            m = gbt.fit(train.withColumn("resid", F.col("zhvi") - F.lit(mean)))
-            res = {"model": m, "shift": mean, "scaled": False,
-                   "importances": dict(zip(FEATURES, [float(v) for v in m.featureImportances.toArray()]))}
-        else:
-            raise ValueError(name)
-        self._fits[name] = res
-        return res
+        if name not in self._fits:
+            self._fits[name] = fit_model(name, self.matrix().where(F.col("split") == "train"), self.seed, self.alpha,
+                                         self.forest_depth, self.forest_bins)
+        return self._fits[name]
 
     def fit_all(self, names: list[str] = MODELS) -> None:
         """Fit several models at once. The fits are independent Spark jobs over the same
@@ -204,9 +212,7 @@ class ModelStudy:
 
     def _scored(self, name: str) -> DataFrame:
         """The test rows with their labels and the model's prediction."""
-        f = self.fit(name)
-        out = f["model"].transform(self._test(f["scaled"]))
-        return out.withColumn("prediction", F.col("prediction") + F.lit(f["shift"]))
+        return predicted(self.fit(name), self.test_rows())
 
     def coefficients(self, name: str) -> DataFrame:
         f = self.fit(name)
@@ -265,7 +271,7 @@ def best_models(metrics: DataFrame) -> DataFrame:
 
 # --------------------------------------------------------------------------- tables
 
-def _study(spark: SparkSession, data_dir: str) -> ModelStudy:
+def model_study(spark: SparkSession, data_dir: str) -> ModelStudy:
     """One study per session and state of the input files: every model table of a run
     reads the same stored feature matrix and the same fitted models."""
     inputs = [table_path(data_dir, t) for t in INPUT_TABLES]
@@ -274,67 +280,67 @@ def _study(spark: SparkSession, data_dir: str) -> ModelStudy:
 
 def model_feature_matrix(spark, data_dir):
     """Labelled panel rows as numbers, missing features filled by exact medians."""
-    return _study(spark, data_dir).feature_matrix()
+    return model_study(spark, data_dir).feature_matrix()
 
 
 def train_test_assignment(spark, data_dir):
     """Seeded 70/30 split of the feature rows, independent of partitioning."""
-    return _study(spark, data_dir).assignment()
+    return model_study(spark, data_dir).assignment()
 
 
 def standardized_features(spark, data_dir):
     """Features as z-scores with training-set mean and population deviation."""
-    return _study(spark, data_dir).standardized()
+    return model_study(spark, data_dir).standardized()
 
 
 def linear_model_fit(spark, data_dir):
     """Ordinary least squares coefficients in standardised units, plus intercept."""
-    return _study(spark, data_dir).coefficients("linear")
+    return model_study(spark, data_dir).coefficients("linear")
 
 
 def ridge_model_fit(spark, data_dir):
     """Ridge coefficients (penalty 1.0 on the squared coefficients), plus intercept."""
-    return _study(spark, data_dir).coefficients("ridge")
+    return model_study(spark, data_dir).coefficients("ridge")
 
 
 def lasso_model_fit(spark, data_dir):
     """Lasso coefficients (RSS / 2n + 1.0 * L1), plus intercept."""
-    return _study(spark, data_dir).coefficients("lasso")
+    return model_study(spark, data_dir).coefficients("lasso")
 
 
 def random_forest_fit(spark, data_dir):
     """Test-row predictions of a 100-tree random forest on the raw features."""
-    return _study(spark, data_dir).predictions("random_forest")
+    return model_study(spark, data_dir).predictions("random_forest")
 
 
 def gradient_boosting_fit(spark, data_dir):
     """Test-row predictions of 100 boosted depth-5 trees at rate 0.1 from the train mean."""
-    return _study(spark, data_dir).predictions("gradient_boosting")
+    return model_study(spark, data_dir).predictions("gradient_boosting")
 
 
 def model_test_metrics(spark, data_dir):
     """MSE, RMSE, MAE and R squared of the five models on the held-out rows."""
-    return _study(spark, data_dir).metrics()
+    return model_study(spark, data_dir).metrics()
 
 
 def tree_feature_importances(spark, data_dir):
     """Feature importances of both tree ensembles, ranked."""
-    return _study(spark, data_dir).importances()
+    return model_study(spark, data_dir).importances()
 
 
 def linear_coefficients(spark, data_dir):
     """Coefficients of the three linear models, ranked by signed value."""
-    return _study(spark, data_dir).linear_coefficients()
+    return model_study(spark, data_dir).linear_coefficients()
 
 
 def best_model_choice(spark, data_dir):
     """The model with the highest R squared and the one with the lowest RMSE."""
-    return best_models(_study(spark, data_dir).metrics())
+    return best_models(model_study(spark, data_dir).metrics())
 
 
 def panel_missing_profile(spark, data_dir):
     """Null counts of every panel column (raw) and of the model columns after filling."""
-    study = _study(spark, data_dir)
+    study = model_study(spark, data_dir)
     raw = missing_profile(study.panel.select(*[F.col(f"`{c}`") for c in PANEL_COLUMNS]), "raw")
     clean = missing_profile(study.feature_matrix().select(
         "zip", "year", "month", "income", "crime_rate", "business_count", "zhvi"), "clean")

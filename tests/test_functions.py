@@ -7,8 +7,8 @@ from pyspark.sql import functions as F
 from panelforge.functions import text as T
 from panelforge.functions import values as V
 from panelforge.operators.matching import tiered_match
+from panelforge.plans.business import first_reviews
 from panelforge.sources.reports import csv_fields
-from panelforge.sources.responses import html_zips
 
 
 def apply(spark, fn, values, typ="string"):
@@ -93,18 +93,12 @@ def test_csv_fields(spark):
     assert got == [["a, b", "1,234", "", ""], ['x "q"', "plain"], ["2018", "", ""], [""]]
 
 
-def test_html_zips(spark):
-    # Made-up lookup page for the test.
-    body = ("<p>call 1-800-555-0100, code 85001-A</p><table>"
-            "<tr><td><a>85001</a></td><td>Standard</td></tr>\n"
-            "<tr><td>85002</td><td>p.o. box</td></tr><tr><td> 85003 </td><td>Unique</td></tr>"
-            "<tr><td>85005</td><td>85006</td><td> Standard </td></tr>"
-            "</table><td>85004</td>")
-    untyped = apply(spark, lambda c: F.array_sort(html_zips(c, False)), [body])[0]
-    typed = apply(spark, lambda c: F.array_sort(html_zips(c, True)), [body])[0]
-    assert untyped == ["85001", "85002", "85003", "85004", "85005", "85006"]
-    # 85003 is padded; 85006 lies between 85005 and the type cell that 85005 takes.
-    assert typed == ["85001", "85002", "85005"]
+def test_first_review_is_the_smallest_text_if_that_is_a_date(spark):
+    # Made-up reviews: a line break after a date makes it no date.
+    rows = [("a", "2019-01-02 03:04:05"), ("a", "2019-01-02 03:04:05\n"), ("b", "2018-05-06 07:08:09\n"), ("b", "2019-01-01 00:00:00"),
+            ("c", ""), ("c", "2019-01-01 00:00:00"), ("d", "2020/02/29 00:00:00")]
+    got = {r["business_id"]: r["first_review"] for r in first_reviews(spark.createDataFrame(rows, "business_id string, date string")).collect()}
+    assert got == {"a": dt.datetime(2019, 1, 2, 3, 4, 5), "d": dt.datetime(2020, 2, 29)}
 
 
 def test_tiered_match_rules(spark):

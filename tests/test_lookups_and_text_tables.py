@@ -15,10 +15,12 @@ def responses(spark, kind, *bodies):
 def test_html_zips_by_mode(spark):
     pages = responses(spark, "zip_page",
                       "<td>11111</td><td>22222</td>\n<td> unique </td><td>33333</td><td>x</td>",
-                      "<p>44444</p><p>P.O. Box</p><b> 55555 </b><b>Standard</b><i>666666</i><i>a 77777</i>")
+                      "<p>44444</p><p>P.O. Box</p><b> 55555 </b><b>Standard</b><i>666666</i><i>a 77777</i>",
+                      "<td>88888\n</td><td>Standard</td>")
     assert rows_of(html_zip_cells(pages)) == [
         ("typed", "s0", "11111"), ("typed", "s1", "44444"), ("untyped", "s0", "11111"), ("untyped", "s0", "22222"),
-        ("untyped", "s0", "33333"), ("untyped", "s1", "44444"), ("untyped", "s1", "55555")]
+        ("untyped", "s0", "33333"), ("untyped", "s1", "44444"), ("untyped", "s1", "55555"),
+        ("untyped", "s2", "88888")]
 
 
 def test_json_zips_are_strings_of_any_usable_place(spark):

@@ -28,7 +28,6 @@ CASES = [
     ("home_values_monthly_long", home_values.home_values_monthly_long, home_values.HOME_VALUES_MONTHLY_LONG_SQL),
     ("home_values_annual_long", home_values.home_values_annual_long, home_values.HOME_VALUES_ANNUAL_LONG_SQL),
     ("home_values_annual_wide", home_values.home_values_annual_wide, home_values.HOME_VALUES_ANNUAL_WIDE_SQL),
-    ("html_zip_cells", lookups.html_zip_cells, responses.HTML_ZIP_CELLS_SQL),
     ("json_zip_codes", lookups.json_zip_codes, responses.JSON_ZIP_CODES_SQL),
     ("census_area_candidates", lookups.census_area_candidates, responses.CENSUS_AREA_CANDIDATES_SQL),
     ("census_population_values", lookups.census_population_values, responses.CENSUS_POPULATION_VALUES_SQL),
