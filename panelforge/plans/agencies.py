@@ -301,22 +301,19 @@ class AgencyJob:
             self._stored[name] = materialize(build())
         return self._stored[name]
 
-    def docs(self):
-        return R.report_documents(self.reports)
-
     def catalog(self):
-        return self.layout().select("report_id", "path", "kind", "state", "label",
+        return self.parsed().select("report_id", "path", "kind", "state", "label",
                                     F.col("label").isNotNull().alias("has_label"))
 
-    def layout(self):
-        """Parsed reports (lines, header, rows, year column) with the parse checks."""
-        return self._keep("layout", lambda: R.with_parse_checks(R.report_layout(self.docs()), years=self.years))
+    def parsed(self):
+        """One row per report: its label, header, parse checks and count cells, without its text."""
+        return self._keep("parsed", lambda: R.parsed_reports(self.reports, self.years))
 
     def checks(self):
-        return self.layout().drop("lines", "rows", "names")
+        return self.parsed().drop("cells")
 
     def counts(self):
-        return self._keep("counts", lambda: R.report_month_cells(self.layout(), self.years))
+        return R.report_month_cells(self.parsed())
 
     def quarantine(self):
         return self.checks().where(F.col("reason").isNotNull()).select("report_id", "path", "reason")

@@ -10,7 +10,7 @@ from __future__ import annotations
 import os
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from panelforge.functions.values import plain_decimal_text
@@ -35,7 +35,7 @@ def report_file_catalog(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def report_layout_detection(spark: SparkSession, data_dir: str) -> DataFrame:
     """Header rule, header line and year column found in each report, to audit layouts."""
-    return _job(spark, data_dir).layout().select(
+    return _job(spark, data_dir).parsed().select(
         "report_id", F.col("header_tier").cast("int"), F.col("header_line").cast("int"), "year_column")
 
 
@@ -44,24 +44,36 @@ def report_month_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     return _job(spark, data_dir).counts()
 
 
-def run_summary(checks: DataFrame) -> DataFrame:
-    """One row: .csv files seen, files failed, count rows of the files that passed."""
-    return checks.agg(
-        F.count(F.lit(1)).alias("files"),
-        F.count_if(F.col("reason").isNotNull()).alias("failed"),
-        F.coalesce(F.sum(F.when(F.col("reason").isNull(), F.col("n_counts"))), F.lit(0)).cast("bigint").alias("rows"))
+def run_counts() -> list[Column]:
+    """What one row says of a run: .csv files seen, files failed, count rows of the files that passed."""
+    passed = F.sum(F.when(F.col("reason").isNull(), F.col("n_counts")))
+    return [F.count(F.lit(1)).alias("files"), F.count_if(F.col("reason").isNotNull()).alias("failed"),
+            F.coalesce(passed, F.lit(0)).cast("bigint").alias("rows")]
 
 
 def report_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Files processed, files failed and count rows produced by a report run."""
-    return run_summary(_job(spark, data_dir).checks())
+    return _job(spark, data_dir).checks().agg(*run_counts())
 
 
-def _check_run(summary_row) -> None:
-    if summary_row["files"] == 0:
+def check_run(summary: dict) -> None:
+    """An error if a run saw no report, or if none of its reports could be used."""
+    if summary["files"] == 0:
         raise RuntimeError("no report files found")
-    if summary_row["failed"] == summary_row["files"]:
-        raise RuntimeError(f"every report file failed ({summary_row['files']} files)")
+    if summary["failed"] == summary["files"]:
+        raise RuntimeError(f"every report file failed ({summary['files']} files)")
+
+
+def write_quarantine(checks: DataFrame, out: str) -> DataFrame:
+    """Write the failed reports of a run, and its summary, which is counted while they are written."""
+    counted = Observation("report run")
+    failed = checks.observe(counted, *run_counts()).where(F.col("reason").isNotNull()).select("report_id", "path", "reason")
+    quarantine = write_table(failed, os.path.join(out, "quarantine"))
+    summary = counted.get
+    write_table(checks.sparkSession.createDataFrame([(summary["files"], summary["failed"], summary["rows"])], "files long, failed long, rows long"),
+                os.path.join(out, "run_summary"))
+    check_run(summary)
+    return quarantine
 
 
 def report_parse_quarantine(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
@@ -69,14 +81,7 @@ def report_parse_quarantine(spark: SparkSession, data_dir: str, out_dir: str | N
 
     Writes the quarantine table and the run summary; an error if every file fails.
     """
-    job = _job(spark, data_dir)
-    out = _out(spark, out_dir, "report_parse_quarantine")
-    checks = write_table(job.checks().select("report_id", "path", "reason", "n_counts"),
-                         os.path.join(out, "checks"))
-    summary = write_table(run_summary(checks), os.path.join(out, "run_summary"))
-    _check_run(summary.first())
-    return write_table(checks.where(F.col("reason").isNotNull()).select("report_id", "path", "reason"),
-                       os.path.join(out, "quarantine"))
+    return write_quarantine(_job(spark, data_dir).checks(), _out(spark, out_dir, "report_parse_quarantine"))
 
 
 def agency_city_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -145,8 +150,8 @@ def publish_zip_rates(job: AgencyJob, kind: str, out: str) -> DataFrame:
     resolution = write_table(job.resolution().where(F.col("kind") == kind), os.path.join(out, "resolution"))
     checks = job.checks().where(F.col("kind") == kind).select("report_id", "n_counts") \
                 .join(resolution.select("report_id", "reason"), "report_id")
-    summary = write_table(run_summary(checks), os.path.join(out, "run_summary"))
-    _check_run(summary.first())
+    summary = write_table(checks.agg(*run_counts()), os.path.join(out, "run_summary"))
+    check_run(summary.first())
     write_table(resolution.where(F.col("reason").isNotNull()), os.path.join(out, "quarantine"))
     rates = job.zip_rates(kind).select("report_id", "month", "zipcode", "crime_rate_per_1000", "year", "month_no")
     stored = write_table(rates, os.path.join(out, "rates"))

@@ -80,23 +80,22 @@ def scan_report_files(spark: SparkSession, folder: str, kind: str | None = None,
     df = (spark.read.format("binaryFile")
           .option("pathGlobFilter", "*.[cC][sS][vV]")
           .option("recursiveFileLookup", str(recursive).lower())
-          .load(folder)
-          .select("path", "content", "modificationTime"))
+          .load(folder))
     # File scans skip zero-length files; an empty report must still be seen (and
     # quarantined), so those are taken from the folder listing.
-    empty = _empty_report_files(spark, folder, recursive)
-    if empty:
-        df = df.unionByName(spark.createDataFrame(
-            [(p, bytearray(), t) for p, t in empty],
-            "path string, content binary, modificationTime timestamp"))
-    return df.select(
+    return file_rows(df.drop("length").unionByName(empty_report_files(spark, folder, recursive)), kind, state)
+
+
+def file_rows(files: DataFrame, kind: str | None = None, state: str | None = None) -> DataFrame:
+    """Files read as bytes, with the columns of the reports table."""
+    return files.select(
         F.xxhash64("path").alias("report_id"), "path",
         F.lit(kind).cast("string").alias("kind"), F.lit(state).cast("string").alias("state"),
         "content", F.col("modificationTime").alias("modified_at"))
 
 
-def _empty_report_files(spark: SparkSession, folder: str, recursive: bool) -> list:
-    """(path, modification time) of the zero-length .csv files of a folder."""
+def empty_report_files(spark: SparkSession, folder: str, recursive: bool) -> DataFrame:
+    """(path, modificationTime, content) of the zero-length .csv files of a folder."""
     import datetime as dt
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(folder)
@@ -108,8 +107,8 @@ def _empty_report_files(spark: SparkSession, folder: str, recursive: bool) -> li
         name = st.getPath().getName()
         if st.getLen() == 0 and name.lower().endswith(".csv") and not name.startswith((".", "_")):
             out.append((st.getPath().toString(),
-                        dt.datetime.fromtimestamp(st.getModificationTime() / 1000.0)))
-    return out
+                        dt.datetime.fromtimestamp(st.getModificationTime() / 1000.0), bytearray()))
+    return spark.createDataFrame(out, "path string, modificationTime timestamp, content binary")
 
 
 def _first_match_value(lines: Column, pattern: str) -> Column:
@@ -129,12 +128,6 @@ def report_label(lines: Column, max_lines: int = 100) -> Column:
     return F.coalesce(_first_match_value(head, GEO_LABEL), _first_match_value(head, PLAIN_LABEL))
 
 
-def report_catalog(docs: DataFrame) -> DataFrame:
-    """One row per report file with its label: report_id, path, kind, state, label, has_label."""
-    return (docs.select("report_id", "path", "kind", "state", report_label(F.col("lines")).alias("label"))
-            .withColumn("has_label", F.col("label").isNotNull()))
-
-
 def _position(arr: Column, pred) -> Column:
     """1-based position of the first element satisfying ``pred`` (0 when none)."""
     return F.array_position(F.transform(arr, pred), True)
@@ -210,43 +203,39 @@ def _row_year(row: Column, year_pos: Column) -> Column:
     return _four_digit_year(F.get(row, year_pos - 1))
 
 
-def with_parse_checks(layout: DataFrame, labels: DataFrame | None = None,
-                      years: tuple[int, int] = (2018, 2023)) -> DataFrame:
-    """Add ``n_counts`` (count cells in the study years), ``has_counts`` and the first
-    failing ``reason`` (null for files that pass)."""
-    lo, hi = years
-    r, yp, mp = F.col("rows"), F.col("year_pos"), F.col("month_pos")
+def with_parse_checks(layout: DataFrame, years: tuple[int, int] = (2018, 2023)) -> DataFrame:
+    """Add the label, the ``cells`` (year, month, offences) of the study years, their number
+    ``n_counts`` and the first failing ``reason`` (null for files that pass).
+
+    A cell is a month column of a data row that holds an integer, commas aside. Blank and
+    other cells are left out; zero and negative counts are kept.
+    """
+    year_pos = F.col("year_pos")
 
     def row_cells(row):
-        cells = F.size(F.filter(mp, lambda p: (p > 0) & parse_integer(F.get(row, p - 1)).isNotNull()))
-        return F.when(F.coalesce(_row_year(row, yp).between(lo, hi), F.lit(False)), cells).otherwise(0)
-
-    n_counts = F.when(yp.isNotNull(), F.aggregate(r, F.lit(0), lambda acc, row: acc + row_cells(row))) \
-                .otherwise(F.lit(0))
-    df = layout.withColumn("n_counts", n_counts.cast("bigint")) \
-               .withColumn("has_counts", F.col("n_counts") > 0)
-    if "label" not in df.columns:
-        df = df.withColumn("label", report_label(F.col("lines")))
+        cells = F.transform(F.col("month_pos"), lambda p, m0: F.struct(
+            _row_year(row, year_pos).alias("year"), (m0 + 1).cast("int").alias("month"),
+            F.when(p > 0, parse_integer(F.get(row, p - 1))).alias("offences")))
+        return F.filter(cells, lambda cell: cell["offences"].isNotNull())
+
+    in_study = F.filter("rows", lambda row: F.coalesce(_row_year(row, year_pos).between(*years), F.lit(False)))
+    cells = F.coalesce(F.flatten(F.transform(in_study, row_cells)), F.array().cast("array<struct<year:int,month:int,offences:bigint>>"))
+    df = settle(layout.withColumns({"label": report_label(F.col("lines")), "cells": cells}))
+    df = df.withColumn("n_counts", F.size("cells").cast("bigint"))
     reason = (F.when(F.col("label").isNull(), F.lit("no_label"))
                .when(F.col("header_line").isNull(), F.lit("no_header"))
                .when(F.col("year_pos").isNull(), F.lit("no_year_column"))
-               .when(~F.col("has_counts"), F.lit("no_counts")))
+               .when(F.col("n_counts") == 0, F.lit("no_counts")))
     return df.withColumn("reason", reason)
 
 
-def report_month_cells(layout: DataFrame, years: tuple[int, int] = (2018, 2023)) -> DataFrame:
-    """Long count cells: report_id, year, month, offences for every month column cell
-    of a data row whose year is in range and whose cell is an integer (commas removed).
-    Blank and non-integer cells are dropped; zero and negative counts are kept.
-    """
-    lo, hi = years
-    rows = layout.where(F.col("year_pos").isNotNull()) \
-                 .select("report_id", "year_pos", "month_pos", F.explode("rows").alias("row"))
-    rows = rows.withColumn("year", _row_year(F.col("row"), F.col("year_pos"))) \
-               .where(F.col("year").between(lo, hi))
-    cells = rows.select("report_id", "year", "row", F.posexplode("month_pos").alias("m0", "pos")) \
-                .where(F.col("pos") > 0)
-    return cells.select(
-        "report_id", "year", (F.col("m0") + 1).cast("int").alias("month"),
-        parse_integer(F.get(F.col("row"), F.col("pos") - 1)).alias("offences"),
-    ).where(F.col("offences").isNotNull())
+def parsed_reports(reports: DataFrame, years: tuple[int, int] = (2018, 2023)) -> DataFrame:
+    """One narrow row per ``.csv`` report: what was found in it and its count cells, without its text."""
+    parsed = with_parse_checks(report_layout(report_documents(reports)), years)
+    return parsed.select("report_id", "path", "kind", "state", "label", "header_tier", "header_line", "year_column",
+                         "reason", "n_counts", "cells")
+
+
+def report_month_cells(parsed: DataFrame) -> DataFrame:
+    """Long count cells: report_id, year, month, offences."""
+    return parsed.select("report_id", F.inline("cells"))

@@ -1,28 +1,24 @@
 """Business opening counts kept current while reviews arrive as a stream.
 
-State: the earliest review date text of every business, held by Spark's streaming
-aggregation (``min(date)`` per business, in the state store under the checkpoint).
-Each micro-batch emits only the businesses whose minimum it touched. The batch
-handler turns those into count changes and upserts them:
-
-* the previous first-review table gives each touched business's old minimum;
-* the old (postal_code, year) loses one, the new one gains one (a minimum that
-  does not parse, or a business without a valid ZIP, contributes nothing);
-* the deltas, summed per (postal_code, year), are merged into the counts table and
-  rows that reach zero disappear.
-
-Tables are versioned by batch id below ``out`` (``first_review/v=<id>``,
-``counts/v=<id>``), each written completely before the next batch reads it. A
-batch replayed after a failure rewrites its own version from the previous one, so a
-restart gives the same result as an uninterrupted run. Late rows with an earlier
-date move a business back; repeated rows leave the minimum unchanged.
+State: the earliest review date text of every business, held by Spark's streaming aggregation
+(``min(date)`` per business, in the state store under the checkpoint). Each micro-batch emits
+only the businesses whose minimum it touched, and these are upserted into a table that is
+divided into buckets by a hash of the business. A batch rewrites the buckets it touches and no
+others, so its cost follows its own size and not that of the table.
+
+Below ``out``, ``openings/v=<batch>/bucket=<n>`` holds the buckets that a batch wrote: for each
+business its date and the ZIP and year it counts towards. ``contents/v=<batch>`` names the
+version of every bucket. It is written last and makes the batch's version valid. A batch replayed after
+a failure starts from the contents before it and replaces its own files, so a restart gives
+the same result as an uninterrupted run. Late rows with an earlier date move a business back;
+repeated rows leave the minimum unchanged. ``touched/v=<batch>`` logs what each batch changed.
 """
 
 from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -32,61 +28,60 @@ from panelforge.session import list_names, path_exists
 
 REVIEW_SCHEMA = ("review_id STRING, business_id STRING, user_id STRING, stars INT, useful INT, "
                  "date STRING, text STRING")
-FIRST_SCHEMA = "business_id STRING, first_date STRING"
-COUNT_SCHEMA = "postal_code STRING, year INT, business_count BIGINT"
+OPENING_SCHEMA = "business_id STRING, first_date STRING, postal_code STRING, year INT"
+CONTENTS_SCHEMA = "bucket INT, version LONG"
+BUCKETS = 64
 
 
-def _versions(spark: SparkSession, path: str) -> list[int]:
-    """Batch ids of the complete versions of a table (those with a _SUCCESS marker)."""
-    return sorted(int(n[2:]) for n in list_names(spark, path)
-                  if n.startswith("v=") and path_exists(spark, os.path.join(path, n, "_SUCCESS")))
+def bucket_of(business: Column, buckets: int) -> Column:
+    return F.pmod(F.xxhash64(business), F.lit(buckets)).cast("int")
 
 
-def _previous(spark: SparkSession, path: str, batch_id: int, schema: str) -> DataFrame:
-    """The latest complete version written by an earlier batch (empty if none)."""
-    earlier = [v for v in _versions(spark, path) if v < batch_id]
+def bucket_versions(spark: SparkSession, out: str, before: int | None = None) -> dict[int, int]:
+    """The version of each bucket after the last complete batch, or the last one before ``before``."""
+    path = os.path.join(out, "contents")
+    complete = [int(n[2:]) for n in list_names(spark, path) if n.startswith("v=") and path_exists(spark, os.path.join(path, n, "_SUCCESS"))]
+    earlier = [v for v in complete if before is None or v < before]
     if not earlier:
-        return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(os.path.join(path, f"v={earlier[-1]}"))
+        return {}
+    rows = spark.read.schema(CONTENTS_SCHEMA).parquet(os.path.join(path, f"v={max(earlier)}")).collect()
+    return {row["bucket"]: row["version"] for row in rows}
 
 
-def contributions(firsts: DataFrame, valid: DataFrame, date_col: str) -> DataFrame:
-    """(business_id, postal_code, year) a first-review date counts towards."""
-    ts = parse_review_time(F.col(date_col))
-    return firsts.select("business_id", F.year(ts).cast("int").alias("year")) \
-                 .where(F.col("year").isNotNull()).join(valid, "business_id")
-
-
-def apply_batch(spark: SparkSession, touched: DataFrame, valid: DataFrame, out: str, batch_id: int) -> None:
-    """Upsert the businesses touched by one micro-batch into both versioned tables."""
-    first_path, count_path = os.path.join(out, "first_review"), os.path.join(out, "counts")
-    prev_first = _previous(spark, first_path, batch_id, FIRST_SCHEMA)
-    prev_counts = _previous(spark, count_path, batch_id, COUNT_SCHEMA)
-
-    new = touched.select("business_id", F.col("first_date").alias("new_date"))
-    old = prev_first.select("business_id", F.col("first_date").alias("old_date")).join(
-        new.select("business_id"), "business_id")
-    gained = contributions(new, valid, "new_date").withColumn("d", F.lit(1))
-    lost = contributions(old, valid, "old_date").withColumn("d", F.lit(-1))
-    deltas = gained.unionByName(lost).groupBy("postal_code", "year").agg(F.sum("d").alias("d"))
-
-    counts = (prev_counts.join(deltas, ["postal_code", "year"], "full")
-              .select("postal_code", "year",
-                      (F.coalesce("business_count", F.lit(0)) + F.coalesce("d", F.lit(0))).cast("bigint")
-                      .alias("business_count"))
-              .where(F.col("business_count") > 0))
-    firsts = prev_first.join(new.select("business_id"), "business_id", "left_anti") \
-                       .unionByName(new.withColumnRenamed("new_date", "first_date"))
-
-    firsts.write.mode("overwrite").parquet(os.path.join(first_path, f"v={batch_id}"))
-    counts.write.mode("overwrite").parquet(os.path.join(count_path, f"v={batch_id}"))
+def read_buckets(spark: SparkSession, out: str, versions: dict[int, int]) -> DataFrame:
+    """The rows of some buckets, each in its version."""
+    if not versions:
+        return spark.createDataFrame([], OPENING_SCHEMA)
+    return spark.read.schema(OPENING_SCHEMA).parquet(*[os.path.join(out, "openings", f"v={v}", f"bucket={b}") for b, v in sorted(versions.items())])
+
+
+def apply_batch(spark: SparkSession, touched: DataFrame, valid: DataFrame, out: str, batch_id: int, buckets: int = BUCKETS) -> None:
+    """Upsert the businesses touched by one micro-batch (business_id, first_date)."""
+    path = os.path.join(out, "touched", f"v={batch_id}")
+    touched.write.mode("overwrite").parquet(path)  # the state is read once, though its rows are used three times
+    touched = spark.read.schema("business_id STRING, first_date STRING").parquet(path)
+    changed = [row[0] for row in touched.select(bucket_of(F.col("business_id"), buckets)).distinct().collect()]
+    if not changed:
+        return
+    versions = bucket_versions(spark, out, batch_id)
+    new = (touched.join(valid, "business_id", "left")
+           .select("business_id", "first_date", "postal_code", F.year(parse_review_time(F.col("first_date"))).cast("int").alias("year")))
+    kept = read_buckets(spark, out, {b: v for b, v in versions.items() if b in changed}).join(touched, "business_id", "left_anti")
+    (kept.unionByName(new).withColumn("bucket", bucket_of(F.col("business_id"), buckets)).repartition("bucket")
+     .write.mode("overwrite").partitionBy("bucket").parquet(os.path.join(out, "openings", f"v={batch_id}")))
+    versions |= dict.fromkeys(changed, batch_id)
+    (spark.createDataFrame(sorted(versions.items()), CONTENTS_SCHEMA).coalesce(1)
+     .write.mode("overwrite").parquet(os.path.join(out, "contents", f"v={batch_id}")))
 
 
 def start_openings_stream(spark: SparkSession, landing: str, businesses: DataFrame, out: str,
                           checkpoint: str, files_per_batch: int = 1,
-                          available_now: bool = True) -> StreamingQuery:
-    """Start the stream over review files arriving in ``landing``; returns the query."""
-    valid = valid_zip_businesses(businesses)
+                          available_now: bool = True, buckets: int = BUCKETS) -> StreamingQuery:
+    """Start the stream over review files arriving in ``landing``; returns the query.
+
+    ``buckets`` must stay the same for as long as ``out`` is in use.
+    """
+    valid = valid_zip_businesses(businesses).dropDuplicates(["business_id"])
     reviews = (spark.readStream.schema(REVIEW_SCHEMA)
                .option("maxFilesPerTrigger", files_per_batch)
                .parquet(landing))
@@ -94,7 +89,7 @@ def start_openings_stream(spark: SparkSession, landing: str, businesses: DataFra
                     .agg(F.min("date").alias("first_date"))
 
     def handle(touched: DataFrame, batch_id: int) -> None:
-        apply_batch(spark, touched, valid, out, batch_id)
+        apply_batch(spark, touched, valid, out, batch_id, buckets)
 
     w = (firsts.writeStream.outputMode("update").foreachBatch(handle)
          .option("checkpointLocation", checkpoint))
@@ -103,9 +98,8 @@ def start_openings_stream(spark: SparkSession, landing: str, businesses: DataFra
 
 
 def current_counts(spark: SparkSession, out: str) -> DataFrame:
-    """The latest complete counts table, sorted by ZIP then year."""
-    versions = _versions(spark, os.path.join(out, "counts"))
-    if not versions:
-        return spark.createDataFrame([], COUNT_SCHEMA)
-    return spark.read.schema(COUNT_SCHEMA).parquet(os.path.join(out, "counts", f"v={versions[-1]}")) \
-                .orderBy("postal_code", "year")
+    """(postal_code, year, business_count) after the last complete batch, sorted by ZIP then year. A business
+    without a valid ZIP, or whose smallest date is no date, counts nowhere."""
+    rows = read_buckets(spark, out, bucket_versions(spark, out))
+    return (rows.where("postal_code is not null and year is not null").groupBy("postal_code", "year")
+            .agg(F.count(F.lit(1)).alias("business_count")).orderBy("postal_code", "year"))

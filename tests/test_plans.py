@@ -44,8 +44,7 @@ def test_report_parse_decodes_each_file_once(spark):
     from panelforge.sources import reports as R
     from panelforge.sources.tables import Tables
     t = Tables(spark, data_dir("sf0.01"))
-    layout = R.with_parse_checks(R.report_layout(R.report_documents(t.agency_reports)))
-    df = R.report_month_cells(layout)
+    df = R.report_month_cells(R.parsed_reports(t.agency_reports))
     formatted = df._sc._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
     # The decode of the file content sits in one projection; the optimizer must not copy
     # it into later expressions or pushed-down filters.

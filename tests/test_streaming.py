@@ -4,8 +4,8 @@ import os
 import tempfile
 
 from panelforge.plans.business import first_reviews, openings, valid_zip_businesses
-from panelforge.streaming.openings import REVIEW_SCHEMA, current_counts, start_openings_stream
-from panelforge.streaming.reports import REPORT_SCHEMA, read_ingested, start_report_ingest
+from panelforge.streaming.openings import REVIEW_SCHEMA, apply_batch, bucket_versions, current_counts, start_openings_stream
+from panelforge.streaming.reports import REPORT_SCHEMA, batch_summaries, read_ingested, start_report_ingest
 
 
 def run(query):
@@ -98,3 +98,43 @@ def test_report_delivered_again_replaces_its_earlier_delivery(spark):
     run(start_report_ingest(spark, landing, out, ckpt, files_per_batch=1))
     assert sorted(tuple(r) for r in read_ingested(spark, out).collect()) == [(7, 2019, 1, 4)]
     assert read_ingested(spark, out, "quarantine").count() == 0
+
+
+def test_a_batch_rewrites_only_the_buckets_it_touches(spark, tmp_path):
+    out = str(tmp_path)
+    valid = spark.createDataFrame([(f"b{i}", "85001") for i in range(200)], "business_id string, postal_code string")
+    firsts = lambda ids, date: spark.createDataFrame([(f"b{i}", date) for i in ids], "business_id string, first_date string")
+    apply_batch(spark, firsts(range(200), "2019-01-01 00:00:00"), valid, out, 0, buckets=16)
+    assert bucket_versions(spark, out) == dict.fromkeys(range(16), 0)
+    for _ in range(2):  # the second time as after a failure
+        apply_batch(spark, firsts([7], "2018-01-01 00:00:00"), valid, out, 1, buckets=16)
+    assert sorted(bucket_versions(spark, out).values()) == [0] * 15 + [1]
+    assert len(os.listdir(tmp_path / "openings" / "v=1")) == 2 + 1  # one bucket, the marker and its checksum
+    apply_batch(spark, firsts([], ""), valid, out, 2, buckets=16)
+    assert [tuple(r) for r in current_counts(spark, out).collect()] == [("85001", 2018, 1), ("85001", 2019, 199)]
+
+
+def test_ingest_takes_a_folder_of_exports_and_resumes(spark, tmp_path):
+    landing, out, ckpt = (str(tmp_path / n) for n in ("landing", "out", "ckpt"))
+    months = ",".join(f'"{m}"' for m in ["January", "February", "March", "April", "May", "June", "July",
+                                         "August", "September", "October", "November", "December"])
+    # Made-up report exports for the test, in Latin-1.
+    export = lambda count: f'"Jurisdiction by Geography: Cañon PD"\n"Year","Total",{months}\n"2019","5","{count}"\n'.encode("latin-1")
+    os.makedirs(os.path.join(landing, "police"))
+
+    def arrive(name, content):
+        with open(os.path.join(landing, "police", name), "wb") as f:
+            f.write(content)
+
+    arrive("a.csv", export(1))
+    arrive("notes.txt", b"x")
+    run(start_report_ingest(spark, landing, out, ckpt, raw_files=True))
+    arrive("b.CSV", export(2))
+    arrive("broken.csv", b"nothing")
+    arrive("empty.csv", b"")
+    for _ in range(2):
+        run(start_report_ingest(spark, landing, out, ckpt, raw_files=True))
+    assert sorted((r["year"], r["month"], r["offences"]) for r in read_ingested(spark, out).collect()) == [(2019, 1, 1), (2019, 1, 2)]
+    assert sorted((os.path.basename(r["path"]), r["reason"]) for r in read_ingested(spark, out, "quarantine").collect()) == \
+        [("broken.csv", "no_label"), ("empty.csv", "no_label")]
+    assert sorted(tuple(r) for r in batch_summaries(spark, out).collect()) == [(0, 1, 0, 1), (1, 3, 2, 1)]
