@@ -10,7 +10,6 @@ one matrix product.
 
 from __future__ import annotations
 
-import re
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -24,12 +23,16 @@ from panelforge.llm.support import map_texts
 #: Columns that n-grams are hashed to.
 FEATURES = 1 << 15
 NGRAMS = (2, 3, 4)
-LETTER = re.compile(r"[^\W\d_]")
 #: Bytes that aren't part of a letter in UTF-8 become spaces.
 LETTERS_ONLY = bytes(b if b >= 128 or chr(b).isalpha() else 32 for b in range(256))
 UNKNOWN = "und"
 
 
+def has_letter(text: str) -> bool:
+    """Whether any character is a letter; numbers such as ½ are none."""
+    return any(map(str.isalpha, text))
+
+
 def presence(texts: list[str]) -> np.ndarray:
     """A row for each text: which hashed n-grams occur in it, as 0 and 1."""
     found = np.zeros((len(texts), FEATURES), np.float32)
@@ -69,7 +72,7 @@ def fit_languages(docs: DataFrame, per_language: int = 300, landmarks: int = 64,
     def bits(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for batch in (whole.slice(i, 64) for i in range(0, len(whole), 64)):
-                batch = batch.filter(pa.array([bool(LETTER.search(text.as_py())) for text in batch.column("text")]))
+                batch = batch.filter(pa.array([has_letter(text.as_py()) for text in batch.column("text")]))
                 packed = np.packbits(presence(batch.column("text").to_pylist()).astype(bool), axis=1)
                 yield pa.record_batch({"label": batch.column("label"), "id": batch.column("doc_id"),
                                        "bits": pa.array([row.tobytes() for row in packed], pa.binary())})
@@ -111,7 +114,7 @@ def identify(docs: DataFrame, model: LanguageModel) -> DataFrame:
             for batch in (whole.slice(i, 64) for i in range(0, len(whole), 64)):
                 texts = [text or "" for text in batch.column("text").to_pylist()]
                 best, score = np.full(len(texts), -1), np.zeros(len(texts))
-                rows = [i for i, text in enumerate(texts) if LETTER.search(text)]
+                rows = [i for i, text in enumerate(texts) if has_letter(text)]
                 if rows and known.languages:
                     scores = known.scores([texts[i] for i in rows])
                     best[rows], score[rows] = scores.argmax(axis=1), scores.max(axis=1).clip(0, 1)

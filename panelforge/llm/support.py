@@ -79,11 +79,11 @@ def split_by_bitmap(rows: DataFrame, hashed: Column, marks: DataFrame,
                     bits: int = BITMAP_BITS) -> tuple[DataFrame, DataFrame]:
     """``rows`` whose hash may be in the bitmap, and those whose hash surely isn't."""
     at = hashed.bitwiseAND(F.lit(bits - 1))
-    marks = marks.select(F.col("word").alias("_marked_word"), F.col("mask").alias("_marked_bits"))
-    looked_up = (rows.withColumn("_bit", at)
-                 .join(F.broadcast(marks), F.shiftright("_bit", 6) == F.col("_marked_word"), "left"))
-    held = F.coalesce(F.expr("getbit(_marked_bits, cast(_bit & 63 as int)) = 1"), F.lit(False))
-    return looked_up.where(held).select(rows.columns), looked_up.where(~held).select(rows.columns)
+    # the rows travel as one column, so that theirs may have any name
+    looked_up = (rows.select(F.struct("*").alias("row"), F.shiftright(at, 6).alias("word"), at.bitwiseAND(F.lit(63)).cast("int").alias("bit"))
+                 .join(F.broadcast(marks), "word", "left"))
+    held = F.coalesce(F.expr("getbit(mask, bit) = 1"), F.lit(False))
+    return looked_up.where(held).select("row.*"), looked_up.where(~held).select("row.*")
 
 
 def without(docs: DataFrame, dropped: DataFrame, key: str = "doc_id") -> DataFrame:
@@ -94,7 +94,22 @@ def without(docs: DataFrame, dropped: DataFrame, key: str = "doc_id") -> DataFra
     """
     dropped = dropped.select(key)
     doubtful, clear = split_by_bitmap(docs, F.xxhash64(key), bitmap(dropped, F.xxhash64(key)))
-    return clear.unionByName(doubtful.join(dropped, key, "left_anti").select(docs.columns))
+    return clear.unionByName(doubtful.join(dropped, key, "left_anti"))
+
+
+def one_row_per_id(docs: DataFrame) -> DataFrame:
+    """``docs`` (doc_id, text, any others) with an id in every row, and each id once.
+
+    A row without an id gets a negative one from its text. Of rows that repeat an id the one
+    with the longest text stays, of these the one with the greatest text. Ids are counted without their texts,
+    and only rows whose id may repeat are shuffled.
+    """
+    made = -1 - F.pmod(F.xxhash64("text"), F.lit(1 << 62))
+    docs = docs.withColumn("doc_id", F.coalesce("doc_id", made))
+    again = docs.groupBy("doc_id").count().where("count > 1")
+    doubtful, clear = split_by_bitmap(docs, F.xxhash64("doc_id"), bitmap(again, F.xxhash64("doc_id")))
+    kept = doubtful.groupBy("doc_id").agg(F.max_by(F.struct("*"), F.struct(F.char_length("text"), "text")).alias("row")).select("row.*")
+    return clear.unionByName(kept)
 
 
 def numbered(rows: DataFrame, group: str, order: Sequence[str], name: str) -> DataFrame:

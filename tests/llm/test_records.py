@@ -4,11 +4,13 @@ import hashlib
 import random
 from collections import Counter
 
+from pyspark.sql import functions as F
 from rows import frame, prose
 
 import corpus_pipeline
 from panelforge.llm import chat, warc
 from panelforge.llm.sharding import document_shards
+from panelforge.llm.support import without
 
 
 def test_conversations_read_back(spark):
@@ -57,6 +59,16 @@ def test_pipeline_keeps_one_clean_copy(spark, tmp_path):
     rnd = random.Random(9)
     texts = [prose(rnd, 20) for _ in range(12)]
     texts += [texts[0], texts[1].replace(" ", "  "), prose(rnd, 20) + texts[5][:200], None, "12 %"]
-    frame(spark, texts).write.parquet(str(tmp_path / "documents.parquet"))
+    docs = frame(spark, texts).withColumnRenamed("word", "a.b").withColumnRenamed("mask", "_bit")
+    unnamed = frame(spark, [prose(rnd, 20), prose(rnd, 20)]).withColumn("doc_id", F.lit(None).cast("long"))
+    docs.union(docs.where("doc_id = 3")).union(unnamed).union(unnamed).write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([(1, texts[5][:200])], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
-    assert sorted({row["doc_id"] for row in corpus_pipeline.run(spark, str(tmp_path)).collect()}) == [0, 2, 3, 4, 6, 7, 8, 9, 10, 11, 13]
+    packed = [row["doc_id"] for row in corpus_pipeline.run(spark, str(tmp_path)).collect()]
+    assert sorted(doc for doc in packed if doc >= 0) == [0, 2, 3, 4, 6, 7, 8, 9, 10, 11, 13]
+    assert len([doc for doc in packed if doc < 0]) == 2  # each unnamed text once
+
+
+def test_filters_leave_columns_of_any_name_alone(spark):
+    docs = frame(spark, ["a", "b", "c"]).withColumnRenamed("word", "a.b").withColumnRenamed("mask", "_bit")
+    left = without(docs, docs.where("doc_id = 1")).orderBy("doc_id")
+    assert left.columns == docs.columns and [tuple(row) for row in left.collect()] == [(0, "a", "en", "x", 1), (2, "c", "en", "x", 1)]

@@ -37,13 +37,13 @@ def test_leaks_with_replaced_words_are_found(spark):
 def test_languages_of_documents_not_learned_from(spark):
     rnd = random.Random(4)
     rows = [(i, prose(rnd, rnd.randint(1, 9), lang), lang, "x", 1) for i in range(200) for lang in [rnd.choice(["en", "de"])]]
-    odd = [(1000 + i, text, None, "x", 1) for i, text in enumerate(ODD)]
+    odd = [(1000 + i, text, None, "x", 1) for i, text in enumerate([*ODD[:4], "½ ² Ⅳ", ODD[4]])]
     docs = spark.createDataFrame(rows + odd, SCHEMA)
     got = {row["doc_id"]: row for row in language.document_languages(docs).collect()}
-    assert len(got) == 205 and all(0 <= row["score"] <= 1 for row in got.values())
+    assert len(got) == 206 and all(0 <= row["score"] <= 1 for row in got.values())
     held = [(got[doc]["lang_pred"], lang) for doc, _, lang, _, _ in rows if got[doc]["held_out"]]
     assert len(held) > 30 and sum(a == b for a, b in held) >= 0.97 * len(held)
-    assert [got[1000 + i]["lang_pred"] for i in range(4)] == ["und"] * 4
+    assert [got[1000 + i]["lang_pred"] for i in range(5)] == ["und"] * 5
     unlabelled = language.document_languages(docs.withColumn("lang", F.lit(None).cast("string")))
     assert {row["lang_pred"] for row in unlabelled.collect()} == {"und"}
     assert language.document_languages(frame(spark, [])).collect() == []
