@@ -11,11 +11,14 @@ from pyspark.sql import functions as F
 
 from panelforge.llm import decontamination, exact_dedup, language, near_dedup, packing
 from panelforge.llm.jobs import table, vocabulary
-from panelforge.llm.support import stored, without
+from panelforge.llm.support import one_row_per_id, stored, without
 
 
 def identified(spark: SparkSession, docs: DataFrame, data_dir: str) -> DataFrame:
-    """Keep documents in a language that the labelled ones are in; texts without letters go."""
+    """Keep documents in a language that the labelled ones are in; texts without letters go. Of rows
+    that repeat an id one stays, and rows without an id get one, so that later stages can tell
+    documents apart."""
+    docs = one_row_per_id(docs)
     found = stored(language.document_languages(docs), "languages")
     return without(docs, found.where(F.col("lang_pred") == language.UNKNOWN))
 
