@@ -34,7 +34,7 @@ DEPTH = 6
 #: Questions about contexts, and about words, are spread over this many parts each.
 PARTS = 1024
 #: Text in a chunk, unless one document has more.
-CHUNK_BYTES = 24 << 20
+CHUNK_BYTES = 32 << 20
 #: Text whose contexts are sorted at once.
 SORTED_BYTES = 4 << 20
 #: Answers are code lengths in this fraction of a bit, rounded up.
@@ -108,13 +108,18 @@ class Questions:
         self.fresh: dict[bool, list[np.ndarray]] = {False: [], True: []}
         self.size = self.waiting = 0
         self.words: Counter[bytes] = Counter()
+        self.other_words: set[bytes] = {END}
 
     def add(self, words: list[bytes], learned: bool) -> None:
         found = contexts(words)
         self.fresh[learned].append(found)
         self.size += len(found)
         self.waiting += len(found)
-        self.words.update([*words, END] if learned else dict.fromkeys([*words, END], 0))
+        if learned:
+            self.words.update(words)
+            self.words[END] += 1
+        else:
+            self.other_words.update(words)
         if self.waiting > SORTED_BYTES:
             self._sort()
 
@@ -136,7 +141,7 @@ class Questions:
         keys, counts = self.contexts()
         rows = [(part, packed(keys[at]), packed(counts[at])) for part, at in part_slices(keys)]
         rows += [(part, zlib.compress(b" ".join(words), 1), packed(np.array([self.words[word] for word in words])))
-                 for part, words in word_parts(self.words).items()]
+                 for part, words in word_parts(self.words.keys() | self.other_words).items()]
         part, items, counts = zip(*rows)
         return _batch(len(rows), chunk=[chunk] * len(rows), part=part, items=items, counts=counts)
 
@@ -177,7 +182,7 @@ class CodeLengths:
     sorted ones."""
 
     def __init__(self, keys: np.ndarray, lengths: np.ndarray):
-        self.bits = max(len(keys), 1).bit_length() + 1  # at most half full
+        self.bits = (len(keys) * 4 // 3 + 1).bit_length()  # at most three quarters full
         self.keys, self.lengths = np.zeros(1 << self.bits, np.uint64), np.zeros(1 << self.bits, np.int32)
         at, keys = self._places(keys), keys | TAKEN
         while len(keys):  # a key whose place is taken tries the next one
@@ -370,13 +375,13 @@ def code_lengths(keys: np.ndarray, counts: np.ndarray, top: TopLevels) -> np.nda
 
 
 def answered(asked: DataFrame, merged: DataFrame, top: TopLevels) -> DataFrame:
-    """For each chunk and part the code lengths of its contexts, or the counts of its words, in the
-    order in which it asked."""
+    """For each chunk and part the items it asked for, with the code lengths of contexts or the counts
+    of words."""
     shared = asked.sparkSession.sparkContext.broadcast(top)
 
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            chunks, parts, answers = [], [], []
+            rows = []
             for chunk, part, items, counts in zip(*(batch.column(name).to_pylist() for name in ("chunk", "part", "items", "counts"))):
                 found = unpacked(items, np.uint64) if part < PARTS else zlib.decompress(items).split(b" ")
                 if chunk is None:
@@ -384,15 +389,13 @@ def answered(asked: DataFrame, merged: DataFrame, top: TopLevels) -> DataFrame:
                     keys, values = (found, code_lengths(found, counts, shared.value)) if part < PARTS else (None, dict(zip(found, counts.tolist())))
                     continue
                 answer = values[np.searchsorted(keys, found)] if part < PARTS else np.array([values[word] for word in found])
-                chunks.append(chunk)
-                parts.append(part)
-                answers.append(packed(answer))
-            yield pa.record_batch({"chunk": pa.array(chunks, pa.int64()), "part": pa.array(parts, pa.int32()), "answer": pa.array(answers, pa.binary())})
+                rows.append({"chunk": chunk, "part": part, "items": items, "answer": packed(answer)})
+            yield pa.RecordBatch.from_pylist(rows, pa.schema([("chunk", pa.int64()), ("part", pa.int32()), ("items", pa.binary()), ("answer", pa.binary())]))
         give_back_memory()
 
     columns = ["part", "items", "counts"]
     model = merged.where("part is not null").select(F.lit(None).cast("long").alias("chunk"), *columns)
-    return by_part(model.union(asked.select("chunk", *columns))).mapInArrow(each, "chunk long, part int, answer binary")
+    return by_part(model.union(asked.select("chunk", *columns))).mapInArrow(each, "chunk long, part int, items binary, answer binary")
 
 
 def _scored(total: int, seen: int):
@@ -400,25 +403,21 @@ def _scored(total: int, seen: int):
     def each(texts: pa.Table, answers: pa.Table) -> pa.Table:
         docs = [doc for ids in texts["doc_ids"].to_pylist() for doc in ids]
         lines = [line for block in texts["texts"].to_pylist() for line in zlib.decompress(block).split(END)]
-        asked = Questions()
-        for line in lines:
-            asked.add(line.split(), False)
-        answer = dict(zip(answers["part"].to_pylist(), answers["answer"].to_pylist()))
-        keys, _ = asked.contexts()
-        lengths = np.zeros(len(keys), np.int32)
-        for part, at in part_slices(keys):
-            lengths[at] = unpacked(answer[part], np.int32)
-        known: dict[bytes, int] = {}
-        for part, words in word_parts(asked.words).items():
-            known.update(zip(words, unpacked(answer[part], np.int64).tolist()))
-        codes = CodeLengths(keys, lengths)
-        del asked, keys, lengths, answer
+        asked, known = [], {}
+        for part, items, answer in zip(*(answers[name].to_pylist() for name in ("part", "items", "answer"))):
+            if part < PARTS:
+                asked.append((unpacked(items, np.uint64), unpacked(answer, np.int32)))
+            else:
+                known.update(zip(zlib.decompress(items).split(b" "), np.log10(unpacked(answer, np.int64) + 1.0).tolist()))
+        codes = CodeLengths(*map(np.concatenate, zip(*asked)))
+        del asked
         rows = []
         for doc, line in zip(docs, lines):
             words = line.split()
-            counts = np.array([*map(known.__getitem__, words), known[END]])
+            logs = np.fromiter(map(known.__getitem__, [*words, END]), np.float64, len(words) + 1)  # of one more than the count
             bits = codes.total(contexts(words)) / UNITS_PER_BIT
-            rows.append((doc, len(counts), int((counts > 0).sum()), total, float(np.log10((counts + 1) / (total + seen + 1)).sum()), -bits * math.log10(2)))
+            rows.append((doc, len(logs), int(np.count_nonzero(logs)), total, float(logs.sum()) - len(logs) * math.log10(total + seen + 1),
+                         -bits * math.log10(2)))
         give_back_memory()
         kinds = (pa.int64(), pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.float64())
         return pa.table([pa.array(column, kind) for column, kind in zip(zip(*rows), kinds)],
