@@ -77,18 +77,30 @@ def run_buckets(words: np.ndarray, most_words: int, buckets: int) -> np.ndarray:
     return np.concatenate(found) % np.uint32(buckets)
 
 
-def count_buckets(texts: DataFrame, most_words: int, buckets: int) -> np.ndarray:
-    """How often each bucket occurs in a column of texts. Each task adds up its own texts, so at
-    most ``buckets`` rows leave it, and as many reach the driver."""
+def bucketed(docs: DataFrame, most_words: int, buckets: int) -> DataFrame:
+    """(doc_id, n_words, runs): the buckets of a text's runs, as 32-bit numbers. Texts are scanned once
+    and their buckets stored, as counting and weighing both need them."""
+    def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            found = scanned_words(batch.column("text").to_pylist())
+            yield pa.record_batch({"doc_id": batch.column("doc_id"), "n_words": pa.array(map(len, found), pa.int64()),
+                                   "runs": pa.array([run_buckets(words, most_words, buckets).tobytes() for words in found], pa.binary())})
+
+    return stored(map_texts(docs, each, "doc_id long, n_words long, runs binary"), "word-runs")
+
+
+def count_buckets(docs: DataFrame, buckets: int) -> np.ndarray:
+    """How often each bucket occurs. Each task adds up its own texts, so at most ``buckets`` rows
+    leave it, and as many reach the driver."""
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         counts = np.zeros(buckets, np.int64)
         for batch in batches:
-            for words in scanned_words(batch.column(0).to_pylist()):
-                counts += np.bincount(run_buckets(words, most_words, buckets), minlength=buckets)
+            for runs in batch.column("runs"):
+                counts += np.bincount(np.frombuffer(runs.as_py(), np.uint32), minlength=buckets)
         seen = np.flatnonzero(counts)
         yield pa.record_batch({"bucket": pa.array(seen, pa.int32()), "n": counts[seen]})
 
-    sums = map_texts(texts, each, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
+    sums = docs.select("runs").mapInArrow(each, "bucket int, n long").groupBy("bucket").agg(F.sum("n").alias("n")).toArrow()
     counts = np.zeros(buckets, np.int64)
     counts[sums["bucket"].to_numpy()] = sums["n"].to_numpy()
     return counts
@@ -101,15 +113,13 @@ def bucket_gains(raw: np.ndarray, target: np.ndarray) -> np.ndarray:
                      for s, t in zip(raw.tolist(), target.tolist())], np.int64)
 
 
-def _weigh(gains: np.ndarray, most_words: int) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+def _weigh(gains: np.ndarray) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            rows = []
-            for words in scanned_words(batch.column("text").to_pylist()):
-                found = gains[run_buckets(words, most_words, len(gains))]
-                rows.append((len(words), len(found), int(found.sum()) // len(found) if len(found) else 0))
-            n_words, n_features, weight = (pa.array(column, pa.int64()) for column in zip(*rows)) if rows else [pa.array([], pa.int64())] * 3
-            yield pa.record_batch({"doc_id": batch.column("doc_id"), "n_words": n_words, "n_features": n_features, "weight": weight})
+            found = [gains[np.frombuffer(runs.as_py(), np.uint32)] for runs in batch.column("runs")]
+            weights = [int(each_gain.sum()) // len(each_gain) if len(each_gain) else 0 for each_gain in found]
+            yield pa.record_batch({"doc_id": batch.column("doc_id"), "n_words": batch.column("n_words"),
+                                   "n_features": pa.array(map(len, found), pa.int64()), "weight": pa.array(weights, pa.int64())})
     return each
 
 
@@ -123,11 +133,12 @@ def sample_like(docs: DataFrame, target: DataFrame, percent: int = 10, least_wor
     rows that repeat an id and a text tie, and are ranked one after the other. Other columns have
     no part. Empty tables give an empty result, and an empty target makes rare buckets likelier.
     """
-    texts = docs.select(F.col("doc_id").cast("long"), "text")
-    gains = bucket_gains(count_buckets(texts.select("text"), most_words, buckets), count_buckets(target.select("text"), most_words, buckets))
+    texts = bucketed(docs.select(F.col("doc_id").cast("long"), "text"), most_words, buckets)
+    wanted = bucketed(target.select(F.lit(None).cast("long").alias("doc_id"), "text"), most_words, buckets)
+    gains = bucket_gains(count_buckets(texts, buckets), count_buckets(wanted, buckets))
     digits = F.substring(F.sha2(F.concat(F.lit(f"{seed}:"), F.coalesce(F.col("doc_id").cast("string"), F.lit(""))), 256), 1, 8)
     uniform = (F.conv(digits, 16, 10).cast("long") + 0.5) / F.lit(4294967296.0)
-    scored = stored(map_texts(texts, _weigh(gains, most_words), "doc_id long, n_words long, n_features long, weight long")
+    scored = stored(texts.mapInArrow(_weigh(gains), "doc_id long, n_words long, n_features long, weight long")
                     .withColumn("score", F.col("weight") + F.floor(-1000 * F.log(-F.log(uniform)))), "bucket-weights")
     long_enough = F.col("n_words") >= least_words
     eligible = scored.where(long_enough)
