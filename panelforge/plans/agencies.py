@@ -17,7 +17,7 @@ inside one report row.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from panelforge.functions.text import (apply_substring_fixes, base_area_name, city_name_core,
@@ -271,6 +271,24 @@ def combined_rates(police: DataFrame, sheriff: DataFrame) -> DataFrame:
                       "zipcode", round_half_even(F.col("s"), 4).alias("crime_rate_per_1000"))
 
 
+def partial_rate_spells(rates: DataFrame, coverage: DataFrame) -> DataFrame:
+    """(zipcode, first_month, last_month, months, silent_agencies): unbroken runs of months in which some
+    agencies of a ZIP have a rate and others have none, so that the combined rate is too low.
+
+    ``rates``: report_id, year, month, rate. ``coverage``: report_id, zip.
+    """
+    served = rates.join(coverage, "report_id").select(
+        F.col("zip").alias("zipcode"), "report_id", (F.col("year") * 12 + F.col("month") - 1).alias("at"), F.col("rate").isNull().alias("silent"))
+    partial = served.groupBy("zipcode", "at").agg(F.bool_or("silent").alias("some"), F.bool_and("silent").alias("all")).where("some and not all")
+    # months in a row keep their distance to their number within the ZIP
+    runs = partial.select("zipcode", "at", (F.col("at") - F.row_number().over(Window.partitionBy("zipcode").orderBy("at"))).alias("run"))
+    first_day = lambda at: F.make_date(F.floor(at / 12).cast("int"), (at % 12 + 1).cast("int"), F.lit(1))
+    return (served.where("silent").join(runs, ["zipcode", "at"]).groupBy("zipcode", "run")
+            .agg(F.min("at").alias("first"), F.max("at").alias("last"), F.count_distinct("report_id").alias("silent_agencies"))
+            .select("zipcode", first_day(F.col("first")).alias("first_month"), first_day(F.col("last")).alias("last_month"),
+                    (F.col("last") - F.col("first") + 1).cast("int").alias("months"), "silent_agencies"))
+
+
 # --------------------------------------------------------------------------- whole job
 
 class AgencyJob:
@@ -362,9 +380,21 @@ class AgencyJob:
     def resolution(self):
         """Per .csv report: the first failing step, parse checks first, then matching,
         population and coverage (null when the agency is fully resolved)."""
-        return self._keep("resolution", self._resolution)
+        return self.steps().select("report_id", "path", "kind", F.coalesce("parse_reason", "link_reason").alias("reason"))
+
+    def failures(self):
+        """Per .csv report without rates: what to mend first. The agency's label, match, population
+        and ZIPs come before the layout of the file."""
+        no_label = F.when(F.col("parse_reason") == "no_label", F.col("parse_reason"))
+        return (self.steps().select("report_id", "path", "kind", F.coalesce(no_label, "link_reason", "parse_reason").alias("reason"))
+                .where(F.col("reason").isNotNull()))
+
+    def steps(self):
+        """Per .csv report: the first parse check that fails, and the first step that fails to link its
+        agency to places, population and ZIPs."""
+        return self._keep("steps", self._steps)
 
-    def _resolution(self):
+    def _steps(self):
         n_years = self.years[1] - self.years[0] + 1
         labels = match_labels(self.components(), self.counties()).select("report_id", "label")
         m = self.matches().select("report_id", "label", F.lit(True).alias("hit"))
@@ -374,12 +404,11 @@ class AgencyJob:
         cov = self.coverage().select("report_id").distinct().withColumn("covered", F.lit(True))
         c = self.checks().select("report_id", "path", "kind", "reason") \
             .join(lab, "report_id", "left").join(pop, "report_id", "left").join(cov, "report_id", "left")
-        reason = (F.when(F.col("reason").isNotNull(), F.col("reason"))
-                   .when(F.coalesce(F.col("n_labels"), F.lit(0)) == 0, F.lit("no_match"))
+        reason = (F.when(F.coalesce(F.col("n_labels"), F.lit(0)) == 0, F.lit("no_match"))
                    .when(F.col("n_hits") < F.col("n_labels"), F.lit("no_match"))
                    .when(F.coalesce(F.col("n_years"), F.lit(0)) < n_years, F.lit("no_population"))
-                   .when(F.col("covered").isNull(), F.lit("no_coverage")))
-        return c.select("report_id", "path", "kind", reason.alias("reason"))
+                   .when(F.col("covered").isNull(), F.lit("no_zips")))
+        return c.select("report_id", "path", "kind", F.col("reason").alias("parse_reason"), reason.alias("link_reason"))
 
     def agencies(self, kind: str | None = None):
         r = self.resolution().where(F.col("reason").isNull())

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from panelforge.functions.values import plain_decimal_text
-from panelforge.plans.agencies import AgencyJob, agency_job, combined_rates, source_totals
+from panelforge.plans.agencies import AgencyJob, agency_job, combined_rates, partial_rate_spells, source_totals
 from panelforge.session import new_work_dir
 from panelforge.sources.files import write_csv, write_table
 from panelforge.sources.tables import Tables
@@ -144,6 +144,26 @@ def agency_month_rates(spark: SparkSession, data_dir: str) -> DataFrame:
     return _job(spark, data_dir).month_rates()
 
 
+def agency_run_failures(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Every report that ends up without rates, with the step to mend first.
+
+    Writes the list, and per kind how many files were processed and failed and how many rate rows came out.
+    """
+    job, out = _job(spark, data_dir), _out(spark, out_dir, "agency_run_failures")
+    failures = write_table(job.failures(), os.path.join(out, "failures"))
+    rates = job.month_rates().groupBy("report_id").agg(F.count(F.lit(1)).alias("n"))
+    summary = (job.resolution().join(rates, "report_id", "left").groupBy("kind")
+               .agg(F.count(F.lit(1)).alias("files"), F.count("reason").alias("failed"), F.coalesce(F.sum("n"), F.lit(0)).alias("rate_rows")))
+    write_table(summary, os.path.join(out, "run_summary"))
+    return failures
+
+
+def zip_partial_rate_spells(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Spells in which a ZIP's combined rate is low only because an agency reported nothing."""
+    job = _job(spark, data_dir)
+    return partial_rate_spells(job.month_rates(), job.coverage())
+
+
 def publish_zip_rates(job: AgencyJob, kind: str, out: str) -> DataFrame:
     """Write one kind's rate table, its quarantine (first failing step per file) and the
     run summary; return the rate table as stored."""
