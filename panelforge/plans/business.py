@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from panelforge.functions.values import extract_zip, parse_review_time, strict_zip
 from panelforge.session import new_work_dir
-from panelforge.sources.files import write_csv, write_table
+from panelforge.sources.files import scan_jsonl, write_csv, write_table
 from panelforge.sources.tables import Tables
 
 YEARS = (2018, 2023)
@@ -145,6 +145,52 @@ def business_openings_study_years(spark: SparkSession, data_dir: str) -> DataFra
     return openings_in_period(_openings(spark, data_dir)).orderBy("postal_code", "year")
 
 
+BUSINESS_LINE = "business_id string, postal_code string"
+REVIEW_LINE = "business_id string, date string"
+
+
+def openings_from_json_lines(spark: SparkSession, businesses: str, reviews: str, out_dir: str | None = None) -> DataFrame:
+    """Businesses per ZIP by year of first review, from JSON Lines files of both.
+
+    Writes the counts (table and CSV) and ``broken_lines`` (file_name, line): lines that aren't
+    JSON objects of the needed form. These don't count, and don't stop the job. Each file is
+    parsed once, and only the needed columns are stored.
+    """
+    out = out_dir or new_work_dir(spark, "openings_from_json_lines")
+    business_lines = write_table(scan_jsonl(spark, businesses, BUSINESS_LINE), os.path.join(out, "business_lines"))
+    review_lines = write_table(scan_jsonl(spark, reviews, REVIEW_LINE), os.path.join(out, "review_lines"))
+    broken = business_lines.select("file_name", "broken").unionByName(review_lines.select("file_name", "broken"))
+    write_table(broken.where("broken is not null").withColumnRenamed("broken", "line"), os.path.join(out, "broken_lines"))
+    usable = [lines.where("broken is null").select("row.*") for lines in (business_lines, review_lines)]
+    counts = write_table(openings(first_reviews(usable[1]), valid_zip_businesses(usable[0])), os.path.join(out, "table"))
+    write_csv(counts, os.path.join(out, "csv"), order_by=["postal_code", "year"])
+    return counts.orderBy("postal_code", "year")
+
+
+def business_turnover(businesses: DataFrame, reviews: DataFrame, years: tuple[int, int] = YEARS) -> DataFrame:
+    """(postal_code, year, openings, closings, active) of each ZIP and study year with a business.
+
+    A business opens in the year of its first review. One that is no longer open closes in the year
+    of its last review, and is active in both years and those between.
+    """
+    last = (reviews.select("business_id", F.year(parse_review_time(F.col("date"))).alias("year"))
+            .groupBy("business_id").agg(F.max("year").alias("last")))
+    closed = businesses.where("is_open = 0").select("business_id").distinct().join(last, "business_id")
+    lives = (first_reviews(reviews).select("business_id", F.col("year").alias("first"))
+             .join(valid_zip_businesses(businesses), "business_id").join(closed, "business_id", "left"))
+    active = F.explode(F.sequence(F.greatest("first", F.lit(years[0])), F.least(F.coalesce("last", F.lit(years[1])), F.lit(years[1]))))
+    present = (F.col("first") <= years[1]) & (F.coalesce("last", F.lit(years[1])) >= years[0])
+    return (lives.where(present).select("postal_code", "first", "last", active.alias("year")).groupBy("postal_code", "year")
+            .agg(F.count_if(F.col("first") == F.col("year")).alias("openings"), F.count_if(F.col("last") == F.col("year")).alias("closings"),
+                 F.count(F.lit(1)).alias("active")))
+
+
+def business_turnover_by_zip_year(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Businesses that open, close and trade in each ZIP and study year."""
+    t = Tables(spark, data_dir)
+    return business_turnover(t.businesses, t.reviews)
+
+
 # --------------------------------------------------------------------------- the same results in SQL
 # DuckDB statements over the input tables that state what the business tables hold.
 

@@ -13,8 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from panelforge.functions.values import pad_zip, parse_decimal, plain_decimal_text, year_in_name
+from panelforge.operators.frames import ensure_columns, resolve_columns
 from panelforge.session import new_work_dir
-from panelforge.sources.files import write_csv, write_table
+from panelforge.sources.files import scan_yearly_files, write_csv, write_table
 from panelforge.sources.tables import Tables
 
 YEARS = (2018, 2023)
@@ -92,8 +93,28 @@ def income_profile(clean: DataFrame) -> DataFrame:
                                     F.count_distinct("zipcode").alias("distinct_zips"))
 
 
+def extract_file_lines(spark: SparkSession, path: str | list[str]) -> DataFrame:
+    """Lines of extract files as published, one file per year, in the form of the extracts table.
+
+    Files may order their columns in any way and lack either the area name or the geography id.
+    """
+    lines = ensure_columns(scan_yearly_files(spark, path, required=("S1903_C03_001E",)), {"GEO_ID": "string", "NAME": "string"})
+    columns = resolve_columns(lines, {name: [name] for name in ("file_name", "geo_id", "name", "s1903_c03_001e")})
+    return columns.withColumn("line_no", F.lit(None).cast("int"))
+
+
 # --------------------------------------------------------------------------- tables
 
+def income_from_extract_files(spark: SparkSession, path: str | list[str], out_dir: str | None = None) -> DataFrame:
+    """Clean median income per ZIP and year from a folder of extract files; written as a table
+    and as CSV sorted by ZIP and year."""
+    out = out_dir or new_work_dir(spark, "income_from_extract_files")
+    table = write_table(income_by_zip_year(income_lines(extract_file_lines(spark, path))), os.path.join(out, "table"))
+    text = table.withColumn("median_income", plain_decimal_text(F.col("median_income")))
+    write_csv(text, os.path.join(out, "csv"), order_by=["zipcode", "year"])
+    return table
+
+
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return income_by_zip_year(income_lines(Tables(spark, data_dir).income_extracts))
 

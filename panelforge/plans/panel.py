@@ -8,14 +8,17 @@ first, which gives the same rows with a twelfth of the join input.
 
 from __future__ import annotations
 
+import os
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from panelforge.functions.values import extract_zip, format_month_year, pad_zip, round_half_even
+from panelforge.functions.values import extract_zip, format_month_year, pad_zip, plain_decimal_text, round_half_even
 from panelforge.plans import business, home_values, income
 from panelforge.plans.agencies import agency_job, combined_rates
+from panelforge.session import new_work_dir
+from panelforge.sources.files import write_csv
 from panelforge.sources.tables import Tables
 
 PANEL_COLUMNS = ["month/year", "zip", "median_income", "crime_rate_per_1000", "business_count", "ZHVI"]
@@ -72,6 +75,24 @@ def zip_month_training_panel(spark: SparkSession, data_dir: str) -> DataFrame:
     return build_panel(spark, data_dir).orderBy("zip", "year", "month").select(*[F.col(f"`{c}`") for c in PANEL_COLUMNS])
 
 
+def write_panel_files(panel: DataFrame, path: str) -> None:
+    """Write the panel as CSV sorted by ZIP and time, with a byte order mark. A value that its source
+    lacks is N/A; a missing rate is an empty field, as no rate was published."""
+    def text(name: str) -> Column:
+        return F.coalesce(plain_decimal_text(F.col(name)), F.lit("N/A")).alias(name)
+
+    write_csv(panel.select("month/year", "zip", text("median_income"), plain_decimal_text(F.col("crime_rate_per_1000")).alias("crime_rate_per_1000"),
+                           F.coalesce(F.col("business_count").cast("string"), F.lit("N/A")).alias("business_count"), text("ZHVI"), "year", "month")
+              .select(*[F.col(f"`{c}`") for c in PANEL_COLUMNS]), path, order_by=["zip", "year", "month"], bom=True)
+
+
+def zip_month_panel_csv(spark: SparkSession, data_dir: str, out_dir: str | None = None) -> DataFrame:
+    """Publish the panel as CSV files for readers outside Spark, and return what the files say."""
+    path = os.path.join(out_dir or new_work_dir(spark, "zip_month_panel_csv"), "csv")
+    write_panel_files(build_panel(spark, data_dir), path)
+    return spark.read.option("header", True).schema(", ".join(f"`{c}` string" for c in PANEL_COLUMNS)).csv(path)
+
+
 def panel_shape(panel: DataFrame) -> DataFrame:
     """(year, rows, columns, distinct_zips) per year and, with year null, overall."""
     n_cols = len(PANEL_COLUMNS)

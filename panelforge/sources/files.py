@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from panelforge.functions.values import year_in_name
+from panelforge.operators.frames import find_column, normalize_headers
 
 
 def scan_csv(spark: SparkSession, path: str, schema: StructType | str | None = None,
@@ -20,24 +23,56 @@ def scan_csv(spark: SparkSession, path: str, schema: StructType | str | None = N
     return r.csv(path)
 
 
-def scan_jsonl(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
-    """JSON Lines with an explicit schema (no inference pass over the data)."""
-    return spark.read.schema(schema).json(path)
+def scan_jsonl(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The lines of JSON Lines files: (file_name, row, broken).
+
+    ``row`` is a struct of ``schema`` (no inference pass over the data), and null where the line
+    isn't such an object; then ``broken`` holds the line. Blank lines are left out.
+    """
+    options = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "_broken"}
+    parsed = (spark.read.text(path).where(F.trim("value") != "")
+              .select(_plain("_metadata.file_name").alias("file_name"), "value",
+                      F.from_json("value", f"{schema}, _broken string", options).alias("row")))
+    usable = F.col("row").isNotNull() & F.col("row._broken").isNull()
+    return parsed.select("file_name", F.when(usable, F.col("row").dropFields("_broken")).alias("row"),
+                         F.when(~usable, F.col("value")).alias("broken"))
+
+
+def _plain(name: str) -> Column:
+    """A file name or path as it was written; Spark's metadata escapes blanks and the like."""
+    return F.url_decode(F.replace(name, F.lit("+"), F.lit("%2B")))
+
+
+def header_layouts(spark: SparkSession, path: str | list[str]) -> dict[str, list[str]]:
+    """CSV files by their header line. One row per file reaches the driver, which lists the
+    files anyway."""
+    lines = (spark.read.text(path).select("value", _plain("_metadata.file_path").alias("file"), F.monotonically_increasing_id().alias("at"))
+             .where((F.col("_metadata.file_block_start") == 0) & (F.trim("value") != "")))
+    layouts: dict[str, list[str]] = {}
+    for row in lines.groupBy("file").agg(F.min_by("value", "at").alias("header")).orderBy("file").collect():
+        layouts.setdefault(row["header"], []).append(row["file"])
+    return layouts
+
 
+def scan_yearly_files(spark: SparkSession, path: str | list[str], required: tuple[str, ...] = ()) -> DataFrame:
+    """CSV extracts, one per year, with all columns as strings, ``file_name``, and the first
+    '20dd' in it as ``year``.
 
-def scan_yearly_files(spark: SparkSession, paths: list[str]) -> DataFrame:
-    """One extract per year, all columns as strings, tagged with ``file_name`` and the
-    first '20dd' in it as ``year``. Files are read one header layout at a time and
-    aligned by column name, since a multi-file CSV read aligns by position."""
+    A read of several CSV files takes columns by position. So files with the same header are
+    read together, and the few layouts are put together by column name. A layout without one of
+    the ``required`` columns is an error that names its files, and so is a folder without any header.
+    """
     parts = []
-    for p in paths:
-        df = spark.read.option("header", True).csv(p)
-        parts.append(df.select("*", F.col("_metadata.file_name").alias("file_name"))
-                     .withColumn("year", year_in_name(F.col("file_name"))))
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p, allowMissingColumns=True)
-    return out
+    for header, files in header_layouts(spark, path).items():
+        read = spark.read.option("header", True).option("escape", '"').csv(files)
+        part = normalize_headers(read.select("*", _plain("_metadata.file_name").alias("file_name")))
+        missing = [name for name in required if find_column(part.columns, [name]) is None]
+        if missing:
+            raise ValueError(f"no column {', '.join(missing)} in {', '.join(files)}; header: {header}")
+        parts.append(part.withColumn("year", year_in_name(F.col("file_name"))))
+    if not parts:
+        raise ValueError(f"no extract with a header in {path}")
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
 
 
 def write_csv(df: DataFrame, path: str, order_by: list | None = None, bom: bool = False,

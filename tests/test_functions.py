@@ -1,13 +1,14 @@
 """Column functions and the tiered matcher on small hand-made rows, odd values included."""
 
 import datetime as dt
+import random
 
 from pyspark.sql import functions as F
 
 from panelforge.functions import text as T
 from panelforge.functions import values as V
-from panelforge.operators.matching import tiered_match
-from panelforge.plans.business import first_reviews
+from panelforge.operators.matching import containment_pairs, jaccard_pairs, tiered_match
+from panelforge.plans.business import business_turnover, first_reviews
 from panelforge.sources.reports import csv_fields
 
 
@@ -117,6 +118,33 @@ def test_tiered_match_rules(spark):
     assert got == {1: ("E2", 1), 2: ("G", 2), 3: ("J", 3), 5: ("P23", 2)}
 
 
+def test_matching_finds_the_pairs_that_comparing_all_names_finds(spark):
+    rnd = random.Random(3)
+    name = lambda: " ".join(rnd.choice(["lake", "elm", "oak", "st", "new", "a", "grove"]) for _ in range(rnd.randint(1, 6)))
+    labels = sorted({name() for _ in range(40)} | {("lake " * 600).strip() + " elm grove"})
+    bases = sorted({name() for _ in range(40)})
+    tables = [spark.createDataFrame([("s", text) for text in texts], f"state string, {column} string")
+              for texts, column in ((labels, "label"), (bases, "base"))]
+    share = lambda a, b: len(set(a.split()) & set(b.split())) / len(set(a.split()) | set(b.split()))
+    found = {(row["label"], row["base"]) for row in containment_pairs(*tables, ["state"]).collect()}
+    assert found == {(a, b) for a in labels for b in bases if a in b or b in a}
+    for least in (0.5, 0.8):
+        found = {(row["label"], row["base"]) for row in jaccard_pairs(*tables, ["state"], least).collect()}
+        assert found == {(a, b) for a in labels for b in bases if share(a, b) >= least}
+
+
+def test_turnover_counts_businesses_by_their_lives(spark):
+    businesses = spark.createDataFrame([("a", "85001", 1), ("b", "85001", 0), ("c", "85001", 0), ("d", "85001", 0), ("e", "x", 1)],
+                                       "business_id string, postal_code string, is_open int")
+    dates = {"a": ["2015-01-01 00:00:00", "2019-01-01 00:00:00"], "b": ["2018-01-01 00:00:00", "2020/01/01 00:00:00", "x"],
+             "c": ["2010-01-01 00:00:00", "2017-12-31 00:00:00"], "d": ["2023-01-01 00:00:00", "2024-06-01 00:00:00"],
+             "e": ["2018-01-01 00:00:00"], "f": ["2018-01-01 00:00:00"]}
+    reviews = spark.createDataFrame([(b, d) for b, ds in dates.items() for d in ds * 2], "business_id string, date string")
+    assert [tuple(row) for row in business_turnover(businesses, reviews).orderBy("year").collect()] == [
+        ("85001", 2018, 1, 0, 2), ("85001", 2019, 0, 0, 2), ("85001", 2020, 0, 1, 2),
+        ("85001", 2021, 0, 0, 1), ("85001", 2022, 0, 0, 1), ("85001", 2023, 1, 0, 2)]
+
+
 def test_earliest_date_text_is_byte_order_minimum(spark):
     from panelforge.plans.business import earliest_date_text
     rows = [("a", "2019-05-01 10:00:00"), ("a", "2019/05/01 10:00:00"), ("a", "2019-05-01 09:59:59"),
