@@ -26,7 +26,7 @@ SPAN, WINDOW, MOST_REPLACED = 8, 13, 2
 #: Words before and after the start of a run that lie in a window together with all of it.
 BEFORE, AFTER = WINDOW - SPAN, WINDOW
 BITMAP_BITS = 1 << 26
-SEEDS = "id long, at int, hash long, words binary"
+SEEDS = "id long, size int, at int, hash long, words binary"
 
 
 def word_codes(text: str) -> np.ndarray:
@@ -57,7 +57,7 @@ def _seeds(rows: DataFrame, id_column: str, known: np.ndarray | None = None) ->
         for batch in batches:
             for key, text in zip(batch.column("id").to_pylist(), batch.column("text")):
                 codes = word_codes(text.as_py() or "")
-                if len(codes) < WINDOW:
+                if len(codes) < SPAN:
                     continue
                 hashes = seed_hashes(codes)
                 mask, at = np.nonzero(np.ones(hashes.shape, bool) if shared.value is None else may_hold(shared.value, hashes))
@@ -66,24 +66,30 @@ def _seeds(rows: DataFrame, id_column: str, known: np.ndarray | None = None) ->
                 # 0 and 1 fill up what lies outside a document and an item, and never agree
                 edge = np.full(AFTER, 0 if shared.value is None else 1, np.uint32)
                 around = np.lib.stride_tricks.sliding_window_view(np.concatenate([edge[:BEFORE], codes, edge]), BEFORE + AFTER)[at]
-                yield pa.record_batch([pa.array([key] * len(at), pa.int64()), pa.array(at, pa.int32()), pa.array(hashes[mask, at].view(np.int64)),
-                                       pa.array([row.tobytes() for row in around], pa.binary())], ["id", "at", "hash", "words"])
+                yield pa.record_batch([pa.array([key] * len(at), pa.int64()), pa.array([len(codes)] * len(at), pa.int32()), pa.array(at, pa.int32()),
+                                       pa.array(hashes[mask, at].view(np.int64)), pa.array([row.tobytes() for row in around], pa.binary())],
+                                      ["id", "size", "at", "hash", "words"])
 
     return map_texts(rows.select(F.col(id_column).cast("long").alias("id"), "text"), each, SEEDS)
 
 
 def _verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Keep hits around which WINDOW words in a row agree but for MOST_REPLACED."""
+    """Keep hits around which WINDOW words in a row agree but for MOST_REPLACED, or all words of an
+    item that has fewer. A passage starts and ends with a word that agrees."""
     for batch in batches:
         words = [np.frombuffer(b"".join(batch.column(name).to_pylist()), np.uint32).reshape(-1, BEFORE + AFTER)
                  for name in ("words", "item_words")]
-        agree = np.lib.stride_tricks.sliding_window_view(words[0] == words[1], WINDOW, axis=1).sum(axis=2)
+        windows = np.lib.stride_tricks.sliding_window_view(words[0] == words[1], WINDOW, axis=1)
+        agree = windows.sum(axis=2)
         best = agree.argmax(axis=1)
         most = agree[np.arange(len(agree)), best]
-        rows = np.flatnonzero(most >= WINDOW - MOST_REPLACED)
-        first = batch.column("at").to_numpy()[rows] - BEFORE + best[rows]
+        rows = np.flatnonzero(most >= np.minimum(batch.column("item_size").to_numpy(), WINDOW - MOST_REPLACED))
+        equal = windows[rows, best[rows]]
+        start = batch.column("at").to_numpy()[rows] - BEFORE + best[rows]
+        first, last = start + equal.argmax(axis=1), start + WINDOW - 1 - equal[:, ::-1].argmax(axis=1)
         yield pa.record_batch([batch.column("id").take(pa.array(rows)), batch.column("item_id").take(pa.array(rows)),
-                               pa.array(first, pa.int32()), pa.array(most[rows], pa.int32())], ["doc_id", "item_id", "first_word", "agreeing"])
+                               pa.array(first, pa.int32()), pa.array(last, pa.int32()), pa.array(most[rows], pa.int32())],
+                              ["doc_id", "item_id", "first_word", "last_word", "agreeing"])
 
 
 def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
@@ -92,15 +98,16 @@ def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
     ``agreeing``, the most words of WINDOW in a row that are equal.
 
     ``docs`` has doc_id and text, ``benchmark`` item_id and text. Whole texts are searched;
-    case, punctuation and white space don't matter. Texts of under WINDOW words, null ones
-    included, are too short to tell a copy from chance and match nothing. Rows that repeat
-    an id count as one document or item.
+    case, punctuation and white space don't matter. Of an item with fewer than WINDOW -
+    MOST_REPLACED words all must be there. Texts of under SPAN words, null ones included, are
+    too short to tell a copy from chance and match nothing. Rows that repeat an id count as one
+    document or item, those without an id too. Other columns have no part; an empty table gives no rows.
     """
     items = stored(_seeds(benchmark, "item_id"), "benchmark-seeds").select(
-        "hash", F.col("id").alias("item_id"), F.col("words").alias("item_words")).distinct()
+        "hash", F.col("id").alias("item_id"), F.col("size").alias("item_size"), F.col("words").alias("item_words")).distinct()
     known = bitmap_array(bitmap(items, F.col("hash"), BITMAP_BITS), BITMAP_BITS)
     hits = _seeds(docs, "doc_id", known).join(items, "hash")
-    found = hits.select("id", "at", "words", "item_id", "item_words").mapInArrow(
-        _verify, "doc_id long, item_id long, first_word int, agreeing int")
+    found = hits.select("id", "at", "words", "item_id", "item_size", "item_words").mapInArrow(
+        _verify, "doc_id long, item_id long, first_word int, last_word int, agreeing int")
     return found.groupBy("doc_id", "item_id").agg(
-        F.min("first_word").alias("first_word"), (F.max("first_word") + WINDOW - 1).alias("last_word"), F.max("agreeing").alias("agreeing"))
+        F.min("first_word").alias("first_word"), F.max("last_word").alias("last_word"), F.max("agreeing").alias("agreeing"))

@@ -1,9 +1,9 @@
 """Passages that repeat across documents: all but the first occurrence are marked.
 
 Texts are cut into sentences and lines. A unit is compared by the digest of its words, and of
-equal units that of the smallest doc_id, and there the first, stays. Neighbouring units that
-repeat make up a passage, and only passages of some length are reported, so short phrases that
-recur by chance stay where they are.
+equal units that of the smallest doc_id, and there the first, stays. Repeated neighbours make up
+a passage if they have followed each other before, and only passages of some length are reported.
+So short phrases that recur by chance stay where they are, also when several meet.
 """
 
 from __future__ import annotations
@@ -22,7 +22,7 @@ from panelforge.llm.support import bitmap, bitmap_array, map_texts, may_hold, st
 #: A unit ends after a full stop, question or exclamation mark before white space, and with its line.
 UNIT_END = re.compile(r"(?<=[.!?])\s+|\n+")
 BITMAP_BITS = 1 << 26
-UNITS = "doc_id long, place int, start int, end int, word int, words int, high long, low long"
+UNITS = "doc_id long, place int, start int, end int, word int, words int, high long, low long, pair long"
 
 
 def units(text: str) -> tuple[np.ndarray, np.ndarray]:
@@ -39,6 +39,13 @@ def units(text: str) -> tuple[np.ndarray, np.ndarray]:
     return np.array(rows or np.empty((0, 5)), np.int32).T, np.frombuffer(b"".join(digests), "<u8").reshape(-1, 2).T
 
 
+def pairs(low: np.ndarray, kept: np.ndarray) -> pa.Array:
+    """A number for each kept unit together with the next one; null where that isn't kept."""
+    both = np.append(kept[1:], False)[kept]
+    mixed = (low * np.uint64(0x9E3779B97F4A7C15)) ^ np.append(low[1:], np.uint64(0))
+    return pa.array(mixed[kept].view(np.int64), mask=~both)
+
+
 def _digests(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for batch in batches:
         for part in (batch.slice(i, 256) for i in range(0, len(batch), 256)):
@@ -51,7 +58,8 @@ def repeated_passages(docs: DataFrame, least_words: int = 15) -> DataFrame:
     original text) and words.
 
     ``docs`` has doc_id and text; null counts as empty. Rows that repeat a doc_id are one
-    document. Within a document, too, only the first occurrence stays. ``least_words`` counts
+    document, and so are those without one. Within a document, too, only the first occurrence stays.
+    Other columns have no part; an empty table gives no rows. ``least_words`` counts
     whole sentences and lines only. A passage that starts and stops inside sentences shares more
     words than that, so the minimum is well below the length of passages to find.
     """
@@ -65,16 +73,22 @@ def repeated_passages(docs: DataFrame, least_words: int = 15) -> DataFrame:
                 rows, (high, low) = units(text.as_py() or "")
                 kept = may_hold(shared.value, low)
                 if kept.any():
-                    columns = [*rows[:, kept], high[kept].view(np.int64), low[kept].view(np.int64)]
+                    columns = [*rows[:, kept], high[kept].view(np.int64), low[kept].view(np.int64), pairs(low, kept)]
                     yield pa.record_batch([pa.array([doc] * int(kept.sum()), pa.int64()), *map(pa.array, columns)],
-                                          ["doc_id", "place", "start", "end", "word", "words", "high", "low"])
+                                          ["doc_id", "place", "start", "end", "word", "words", "high", "low", "pair"])
 
     found = stored(map_texts(texts, each, UNITS), "repeated-units")
-    # stored, so that the join shuffles both sides anew and Spark can split a very common unit
-    first = stored(found.groupBy("high", "low").agg(F.min(F.struct("doc_id", "place")).alias("first")), "first-units")
-    later = found.join(first, ["high", "low"]).where(F.struct("doc_id", "place") != F.col("first"))
-    run = F.col("place") - F.dense_rank().over(Window.partitionBy("doc_id").orderBy("place"))
-    return (later.withColumn("run", run).groupBy("doc_id", "run")
+    here = F.struct("doc_id", "place")
+    # stored, so that the joins shuffle both sides anew and Spark can split a very common unit
+    first = stored(found.groupBy("high", "low").agg(F.min(here).alias("first")), "first-units")
+    first_pair = stored(found.where("pair is not null").groupBy("pair").agg(F.min(here).alias("first_pair"), F.count(F.lit(1)).alias("n"))
+                        .where("n > 1").drop("n"), "first-pairs")
+    later = (found.join(first, ["high", "low"]).where(here != F.col("first")).join(first_pair, "pair", "left")
+             .withColumn("goes_on", F.coalesce(here != F.col("first_pair"), F.lit(False))))
+    in_order = Window.partitionBy("doc_id").orderBy("place")
+    follows = F.lag("goes_on").over(in_order) & (F.lag("place").over(in_order) == F.col("place") - 1)
+    starts = later.withColumn("starts", F.when(follows, 0).otherwise(1))
+    return (starts.withColumn("run", F.sum("starts").over(in_order)).groupBy("doc_id", "run")
             .agg(F.min("start").alias("start"), F.max("end").alias("end"),
                  (F.max(F.col("word") + F.col("words")) - F.min("word")).alias("words"))
             .where(F.col("words") >= least_words).drop("run"))

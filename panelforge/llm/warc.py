@@ -29,19 +29,26 @@ def payload_digest(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
 
-def record_id(page_id: int) -> str:
-    return f"<urn:page:{page_id}>"
+def record_id(page_id: int | None, url: str | None = None, html: bytes = b"") -> str:
+    """A page's record id; without a page id it follows from url and payload."""
+    return f"<urn:page:{page_id}>" if page_id is not None else f"<urn:sha1:{hashlib.sha1((url or '').encode() + bytes(1) + html).hexdigest()}>"
 
 
-def warc_record(page_id: int, url: str | None, html: bytes, refers_to: int | None, date: str) -> bytes:
+def file_store(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system of a folder and the folder's path there. Spark's names for S3 are known too."""
+    scheme, mark, rest = uri.partition("://")
+    return fs.FileSystem.from_uri(f"s3://{rest}" if mark and scheme in ("s3a", "s3n") else uri)
+
+
+def warc_record(page_id: int | None, url: str | None, html: bytes, refers_to: int | None, date: str) -> bytes:
     """One record with fresh headers and digests. A revisit has the payload's HTTP headers,
     its digest and the record it refers to, but not the payload."""
-    target = "".join(c if " " < c < "\x7f" else "".join(f"%{b:02X}" for b in c.encode()) for c in url or f"urn:page:{page_id}")
+    target = "".join(c if " " < c < "\x7f" else "".join(f"%{b:02X}" for b in c.encode()) for c in url or record_id(page_id, url, html)[1:-1])
     revisit = refers_to is not None
     block = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n" % len(html)
     block += b"" if revisit else html
     head = {
-        "WARC-Type": "revisit" if revisit else "response", "WARC-Record-ID": record_id(page_id), "WARC-Date": date,
+        "WARC-Type": "revisit" if revisit else "response", "WARC-Record-ID": record_id(page_id, url, html), "WARC-Date": date,
         "WARC-Target-URI": target, "Content-Type": "application/http; msgtype=response",
         "WARC-Payload-Digest": f"sha1:{payload_digest(html)}", "WARC-Block-Digest": f"sha1:{payload_digest(block)}",
         "Content-Length": str(len(block)),
@@ -90,7 +97,9 @@ def write_archives(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00
     of compressed data. The same pages give the same files. Tasks write under names of their
     own, and only files of tasks that Spark counted as done get their final names; so lost
     and repeated tasks leave no trace. A null html counts as empty, and a null url is replaced
-    by the page's id; a row without page_id has no place in the order and isn't written. ``path`` must be on a file system that all executors reach.
+    by the record's id. Rows that repeat a page_id give a record each. A row without page_id is always a
+    response; such rows come after the others, in shards by a hash of their url and payload. An empty
+    table gives no files. ``path`` must be on a file system that all executors reach.
     """
     starts = shard_starts(pages, shard_bytes)
     staging = f"{path}/_staging-{uuid.uuid4().hex}"
@@ -100,7 +109,7 @@ def write_archives(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00
         return pd.Series(np.searchsorted(starts, page_id, "right"))
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        store, folder = fs.FileSystem.from_uri(staging)
+        store, folder = file_store(staging)
         store.create_dir(folder)
         shard, part, out, records = None, 0, None, 0
 
@@ -128,24 +137,26 @@ def write_archives(pages: DataFrame, path: str, date: str = "2024-01-01T00:00:00
 
     def commit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            store, folder = fs.FileSystem.from_uri(path)
+            store, folder = file_store(path)
             for row in batch.to_pylist():
                 staged = f"{folder}/{staging.rsplit('/', 1)[1]}/{row['staged']}"
                 if store.get_file_info(staged).type == fs.FileType.File:  # else an earlier attempt moved it
                     store.move(staged, f"{folder}/{row['name']}")
             yield batch
 
-    known = (pages.where("page_id is not null").select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"))
-             .withColumn("digest", F.sha2("html", 256)))
-    repeated = stored(revisits(pages, least_revisit_bytes), "revisits")
+    known = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html")).withColumn("digest", F.sha2("html", 256))
+    repeated = stored(revisits(pages.where("page_id is not null"), least_revisit_bytes), "revisits")
+    shards = len(starts) + 1
+    shard = F.when(F.col("page_id").isNull(), shards + F.pmod(F.xxhash64("url", "digest"), F.lit(shards))).otherwise(shard_of(F.coalesce("page_id", F.lit(0))))
     doubtful, first = split_by_bitmap(known, F.xxhash64("page_id"), bitmap(repeated, F.xxhash64("page_id")))
     rows = (doubtful.join(repeated, ["page_id", "digest"], "left").select(*known.columns, "refers_to")
             .unionByName(first.withColumn("refers_to", F.lit(None).cast("long")))
-            .select("page_id", "url", F.col("html").cast("binary").alias("html"), "refers_to", shard_of("page_id").alias("shard")))
-    staged = stored(rows.repartition("shard").sortWithinPartitions("shard", "page_id", "url")
+            .select("page_id", "url", F.col("html").cast("binary").alias("html"), "refers_to", shard.alias("shard")))
+    # a task for each shard
+    staged = stored(rows.repartitionById(2 * shards, F.col("shard").cast("int")).sortWithinPartitions("shard", "page_id", "url", "html")
                     .mapInArrow(write, MANIFEST), "warc-staged")
     staged.mapInArrow(commit, MANIFEST).write.parquet(f"{path}/_manifest")
-    store, folder = fs.FileSystem.from_uri(staging)
+    store, folder = file_store(staging)
     if store.get_file_info(folder).type == fs.FileType.Directory:
         store.delete_dir(folder)
     return pages.sparkSession.read.schema(MANIFEST).parquet(f"{path}/_manifest")
@@ -155,7 +166,7 @@ def read_archives(spark: SparkSession, path: str) -> DataFrame:
     """What the records of all archives in ``path`` say, by page. Digests and sizes of
     responses are computed from the payload that was read."""
     def each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        page = lambda text: int(text[len("<urn:page:"):-1])
+        page = lambda text: int(text[len("<urn:page:"):-1]) if text.startswith("<urn:page:") else None
         for batch in batches:
             for archive in batch.column("content"):
                 rows = []

@@ -41,6 +41,10 @@ def test_archives_read_back_and_repeat_exactly(spark, tmp_path):
     want = {i: (len((text or "").encode()), warc.payload_digest((text or "").encode()),
                 *(("response", None) if last[text or ""] == i else ("revisit", last[text or ""]))) for i, text in enumerate(html)}
     assert {row[0]: tuple(row)[1:] for row in warc.read_archives(spark, str(tmp_path / "a")).collect()} == want
+    unnamed = pages.where("page_id < 3 or page_id > 66").withColumn("page_id", F.when(F.col("page_id") > 2, F.col("page_id")))
+    warc.write_archives(unnamed.union(unnamed), str(tmp_path / "unnamed"))
+    found = [tuple(row)[2:] for row in warc.read_archives(spark, str(tmp_path / "unnamed")).where("page_id is null").collect()]
+    assert Counter(found) == {(warc.payload_digest(text.encode()), "response", None): 2 for text in html[:3]}
     warc.write_archives(pages.limit(0), str(tmp_path / "none"))
     assert warc.read_archives(spark, str(tmp_path / "none")).collect() == []
 

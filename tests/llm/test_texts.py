@@ -34,6 +34,15 @@ def test_leaks_with_replaced_words_are_found(spark):
     assert decontamination.benchmark_overlaps(frame(spark, texts), benchmark.limit(0)).collect() == []
 
 
+def test_short_items_are_found_as_a_whole(spark):
+    rnd = random.Random(3)
+    items = [sentence(rnd, words=n) for n in (7, 8, 9, 10, 11, 12)]
+    benchmark = spark.createDataFrame(list(enumerate(items)), "item_id long, text string")
+    texts = [f"one {item[:-1]} two {prose(rnd)}" for item in items] + items + [f"other {item.split(' ', 2)[2]}" for item in items[:4]]
+    got = {(row["doc_id"], row["item_id"]): (row["first_word"], row["last_word"]) for row in decontamination.benchmark_overlaps(frame(spark, texts), benchmark).collect()}
+    assert got == {(i, i): (1, i + 7) for i in range(1, 6)} | {(i + 6, i): (0, i + 6) for i in range(1, 6)}
+
+
 def test_languages_of_documents_not_learned_from(spark):
     rnd = random.Random(4)
     rows = [(i, prose(rnd, rnd.randint(1, 9), lang), lang, "x", 1) for i in range(200) for lang in [rnd.choice(["en", "de"])]]
@@ -57,7 +66,8 @@ def test_repeated_passages_keep_the_first(spark):
     docs = frame(spark, texts)
     found = passages.repeated_passages(docs)
     spans = {row["doc_id"]: texts[row["doc_id"]][row["start"]:row["end"]] for row in found.collect()}
-    assert spans == {2: f"{line}\n{passage.upper()}", 3: passage}
+    # the line and the passage have not met before, and the line alone is short
+    assert spans == {2: passage.upper(), 3: passage}
     left = {row["doc_id"]: row["text"] for row in passages.without_passages(docs, found).collect()}
     assert left == dict(enumerate(texts)) | {doc: texts[doc].replace(span, "") for doc, span in spans.items()}
     assert passages.repeated_passages(frame(spark, [])).collect() == []
@@ -72,6 +82,15 @@ def test_repeated_passages_may_begin_and_end_inside_sentences(spark):
     assert [(row["doc_id"], texts[1][row["start"]:row["end"]]) for row in found] == [(1, whole), (1, line)]
 
 
+def test_repeated_sentences_of_different_documents_are_no_passage(spark):
+    rnd = random.Random(5)
+    one, other, third = (sentence(rnd, words=8) for _ in range(3))
+    texts = [f"{prose(rnd)} {one} {prose(rnd)}", f"{prose(rnd)} {other} {third} {prose(rnd)}", f"{prose(rnd)} {one} {other} {prose(rnd)}",
+             f"{prose(rnd)} {one} {other} {third} {prose(rnd)}"]
+    found = passages.repeated_passages(frame(spark, texts)).collect()
+    assert [(row["doc_id"], texts[row["doc_id"]][row["start"]:row["end"]]) for row in found] == [(3, f"{one} {other} {third}")]
+
+
 def test_sample_prefers_the_target_and_has_its_size(spark):
     rnd = random.Random(8)
     texts = [prose(rnd, lang="en" if i % 2 else "de") for i in range(200)] + ODD
