@@ -31,6 +31,8 @@ MATRIX = {"year": "year", "zip": "zip_num", "income": "income", "crime_rate": "c
 MODELS = ["random_forest", "lasso", "ridge", "linear", "gradient_boosting"]
 LINEAR_MODELS = ["lasso", "ridge", "linear"]
 TREE_MODELS = ["random_forest", "gradient_boosting"]
+#: Training rows that are worth a task. Each task of a forest holds statistics of every node, so many small ones cost more.
+ROWS_A_TASK = 50_000
 
 
 def labelled_features(panel: DataFrame) -> DataFrame:
@@ -108,6 +110,14 @@ def fit_linear_model(train: DataFrame, kind: str, label: str = "zhvi", features:
     return lr.fit(train)
 
 
+def spread(train: DataFrame, rows_a_task: int = ROWS_A_TASK) -> DataFrame:
+    """Training rows dealt over as many tasks as they are worth, up to the cluster's cores.
+
+    Feature rows take few bytes, so a read of their files alone gives a fit one or a few tasks."""
+    tasks = min(train.sparkSession.sparkContext.defaultParallelism, -(-train.count() // rows_a_task))
+    return train.repartition(tasks) if tasks > 1 else train
+
+
 def assembled(rows: DataFrame, scaled: bool) -> DataFrame:
     """Prepared rows with their features, or their standardised features, as one vector."""
     cols = [f"z_{f}" for f in FEATURES] if scaled else [MATRIX[f] for f in FEATURES]
@@ -189,7 +199,7 @@ class ModelStudy:
     def fit(self, name: str) -> dict:
         """Fit one model; returns {'model', 'coefficients' or 'importances', 'shift'}."""
         if name not in self._fits:
-            self._fits[name] = fit_model(name, self.matrix().where(F.col("split") == "train"), self.seed, self.alpha,
+            self._fits[name] = fit_model(name, spread(self.matrix().where(F.col("split") == "train")), self.seed, self.alpha,
                                          self.forest_depth, self.forest_bins)
         return self._fits[name]
 

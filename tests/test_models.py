@@ -9,6 +9,7 @@ from pyspark.ml.feature import VectorAssembler
 from pyspark.sql import functions as F
 
 from panelforge.operators.aggregate import exact_medians
+from panelforge.plans import models
 from panelforge.plans.models import best_models, fit_linear_model, regression_metrics, split_column
 
 
@@ -120,3 +121,14 @@ def test_split_is_md5_threshold_and_partition_free(spark):
     for parts in (1, 7):
         got = {(r[0], r[1], r[2]): r[3] for r in df.repartition(parts).withColumn("s", split_column()).collect()}
         assert got == want
+
+
+def test_fits_of_many_rows_use_several_tasks(spark, monkeypatch, tmp_path):
+    panel = spark.range(120_000).select(
+        F.format_string("%05d", F.col("id") % 1000).alias("zip"), F.lit(2018).alias("year"), (F.col("id") % 12 + 1).alias("month"),
+        F.lit(1.0).alias("median_income"), F.lit(1.0).alias("crime_rate_per_1000"), F.lit(1).alias("business_count"), F.col("id").alias("ZHVI"))
+    fitted = []
+    monkeypatch.setattr(models, "fit_model", lambda name, train, *settings: fitted.append(train))
+    study = models.ModelStudy(spark, panel.coalesce(1), str(tmp_path))
+    study.fit("linear")
+    assert fitted[0].rdd.getNumPartitions() > 1 and fitted[0].count() == study.matrix().where("split = 'train'").count()
