@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from panelforge.operators.aggregate import exact_medians
 from panelforge.operators.ranking import ranked
 from panelforge.plans.models import (FEATURES, MATRIX, MODELS, ModelStudy, best_models, fit_model, labelled_features, model_study,
-                                     panel_features, predicted, standardize, train_stats)
+                                     panel_features, predicted, spread, standardize, train_stats)
 from panelforge.session import materialize, new_work_dir
 from panelforge.sources.files import write_table
 
@@ -129,7 +129,7 @@ def fill_gaps(panel: DataFrame, model: str, work_dir: str) -> DataFrame:
     if rows.where(known).isEmpty():
         raise ValueError("no panel row has a home value to learn from")
     rows = write_table(prepared_for(rows, known), os.path.join(work_dir, "prepared"))
-    fit = fit_model(model, rows.where("split = 'train'"))
+    fit = fit_model(model, spread(rows.where("split = 'train'")))
     key = ["zip", "year", "month"]
     own = rows.where(known).select(*key, "zhvi", F.lit(False).alias("predicted"), F.lit(None).cast("string").alias("model"))
     return own.unionByName(predicted(fit, rows.where(~known)).select(*key, F.col("prediction").alias("zhvi"), F.lit(True).alias("predicted"),
