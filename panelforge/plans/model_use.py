@@ -61,8 +61,9 @@ def cross_validate(labelled: DataFrame, work_dir: str, models: list[str] = MODEL
 
     with ThreadPoolExecutor(FITS_AT_ONCE) as pool:
         tables = dict(zip(found, pool.map(ready, found)))
+        train = dict(zip(found, pool.map(lambda fold: spread(tables[fold].where("split = 'train'"), fits=len(found)), found)))
         tasks = [(fold, name) for name in sorted(models, key=MODELS.index, reverse=True) for fold in found]  # the longest first
-        fits = list(pool.map(lambda task: fit_model(task[1], tables[task[0]].where("split = 'train'")), tasks))
+        fits = list(pool.map(lambda task: fit_model(task[1], train[task[0]]), tasks))
     scored = reduce(DataFrame.unionByName, [
         predicted(fit, tables[fold].where("split = 'test'")).select(F.lit(name).alias("model"), "fold", "zhvi", "prediction")
         for (fold, name), fit in zip(tasks, fits)])

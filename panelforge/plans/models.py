@@ -110,12 +110,14 @@ def fit_linear_model(train: DataFrame, kind: str, label: str = "zhvi", features:
     return lr.fit(train)
 
 
-def spread(train: DataFrame, rows_a_task: int = ROWS_A_TASK) -> DataFrame:
-    """Training rows dealt over as many tasks as they are worth, up to the cluster's cores.
-
-    Feature rows take few bytes, so a read of their files alone gives a fit one or a few tasks."""
-    tasks = min(train.sparkSession.sparkContext.defaultParallelism, -(-train.count() // rows_a_task))
-    return train.repartition(tasks) if tasks > 1 else train
+def spread(train: DataFrame, rows_a_task: int = ROWS_A_TASK, fits: int = 1) -> DataFrame:
+    """Training rows dealt over as many tasks as they are worth, up to the cluster's cores, which ``fits`` fits at once share.
+
+    Feature rows take few bytes, so a read of their files alone gives a fit one or a few tasks. The dealt rows are
+    stored, as a fit reads them several times, and sorted, as a forest is faster if rows of one node follow each other."""
+    cores = train.sparkSession.sparkContext.defaultParallelism
+    tasks = min(-(-cores // fits), -(-train.count() // rows_a_task))
+    return materialize(train.repartition(tasks).sortWithinPartitions("zip_num", "year", "month")) if tasks > 1 else train
 
 
 def assembled(rows: DataFrame, scaled: bool) -> DataFrame:

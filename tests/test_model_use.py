@@ -57,6 +57,23 @@ def test_unseen_zips_are_predicted_from_the_others_alone(spark, panel):
     assert U.cross_validate(spark.createDataFrame(one, COLUMNS), new_work_dir(spark, "folds"), ["linear"]).collect() == []
 
 
+def test_fits_of_folds_with_many_rows_use_several_tasks(spark, monkeypatch):
+    rows = spark.range(120_000).select(
+        F.format_string("%05d", F.col("id") % 1000).alias("zip"), F.lit(2018).alias("year"), (F.col("id") % 12 + 1).cast("int").alias("month"),
+        (F.col("id") % 1000).cast("double").alias("zip_num"), F.lit(1.0).alias("income"), F.lit(1.0).alias("crime_rate"),
+        F.lit(1.0).alias("business_count"), F.col("id").cast("double").alias("zhvi"))
+    sizes = []
+
+    def fit(name, train):
+        sizes.append([row["count"] for row in train.groupBy(F.spark_partition_id()).count().collect()])
+        return fit_model(name, train)
+
+    monkeypatch.setattr(U, "fit_model", fit)
+    got = {row["fold"]: row["n"] for row in U.cross_validate(rows.coalesce(1), new_work_dir(spark, "folds"), ["ridge"], folds=2).collect()}
+    assert got[None] == 120_000 and sorted(map(sum, sizes)) == sorted([got[0], got[1]])
+    assert all(len(tasks) > 1 for tasks in sizes)
+
+
 def test_importances_equal_those_of_plain_permutations(spark, panel):
     rows = U.prepared_for(spark.createDataFrame(panel, COLUMNS), F.col("month") > 3)
     fits = {name: fit_model(name, rows.where("split = 'train'")) for name in ("linear", "lasso")}
